@@ -207,3 +207,20 @@ def distinct_raids_per_map(raids: DataFrame, aliases: DataFrame, lg_config_k: in
     sketches = named.groupBy("map_raw").agg(F.hll_sketch_agg("raid_id", lg_config_k).alias("sketch"))
     merged = with_map_name(sketches, aliases).groupBy("map_name").agg(F.hll_union_agg("sketch").alias("sketch"))
     return merged.select("map_name", F.hll_sketch_estimate("sketch").cast("double").alias("raid_estimate"))
+
+
+def server_distribution_from_counts(counts: DataFrame, countries: DataFrame) -> DataFrame:
+    """The data-center report from pre-aggregated ``(dc_name, raid_count)`` rows."""
+    kept = counts.filter(F.col("dc_name").isNotNull() & (F.col("dc_name") != ""))
+    summed = kept.groupBy("dc_name").agg(F.sum("raid_count").cast("long").alias("raid_count"))
+    located = with_country_name(with_location(summed), countries)
+    return (
+        with_share(located)
+        .select("dc_name", "country_code", "country_name", "city_code", *SHARE_COLUMNS)
+        .orderBy(F.col("raid_count").desc(), F.col("dc_name"))
+    )
+
+
+def time_span_from_bounds(bounds: DataFrame) -> DataFrame:
+    """``time_span`` from rows of ``(first_ts, last_ts)``; one row, ``No data`` when empty."""
+    return time_span(bounds.select(F.col("first_ts").alias("event_ts")).unionByName(bounds.select(F.col("last_ts").alias("event_ts"))))

@@ -144,6 +144,7 @@ ORDER BY raid_count DESC, map_name"""
 
 
 MAP_DISTRIBUTION_SQL = _map_report_sql()
+MAP_COUNTS_SQL = f"SELECT map_name, raid_count FROM ({MAP_DISTRIBUTION_SQL})"
 MAP_DISTRIBUTION_LAST_30_DAYS_SQL = _map_report_sql("event_date >= DATE '2025-12-02'")
 
 # Country and city parts of dc_name, and the country name of a code.
