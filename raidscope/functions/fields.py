@@ -55,17 +55,17 @@ def content_from_profile(line: Column) -> Column:
     return F.when(pos > 0, line.substr(pos, F.length(line) - pos + 1))
 
 
-def _quoted(text: str) -> str:
-    return r"\Q" + text + r"\E"
+def field_value(line: Column, marker: str, stop: str) -> Column:
+    """Trimmed text after the first ``marker`` that follows ``Profileid:``, up to ``stop``
+    or the end of the line.
 
-
-def field_value(content: Column, marker: str, stop: str) -> Column:
-    """Trimmed text after the first ``marker`` up to ``stop`` or the end of the line.
-
-    Null when ``marker`` is absent; ``''`` when the marker is followed by nothing.
+    Null when the marker is absent there; ``''`` when it is followed by nothing.
+    Plain string functions only: locate, substr and substring_index.
     """
-    pattern = "(?s)" + _quoted(marker) + "([^" + stop + "]*)"
-    return F.when(F.instr(content, marker) > 0, trim_unicode(F.regexp_extract(content, pattern, 1)))
+    start = F.instr(line, PROFILE_MARKER)
+    pos = F.call_function("locate", F.lit(marker), line, start)
+    after = line.substr(pos + len(marker), F.lit(1 << 30))
+    return F.when((start > 0) & (pos > 0), trim_unicode(F.substring_index(after, stop, 1)))
 
 
 def timestamp_text(line: Column) -> Column:

@@ -164,3 +164,10 @@ def scan_summary(dirs: DataFrame, files: DataFrame, ledger: DataFrame, raids: Da
         F.count_if(F.col("__new") & (F.col("__items") > 0)).alias("files_saved"),
         F.count_if(is_file & ~F.col("__new")).alias("files_skipped"),
     )
+
+
+def poll_summary(events: DataFrame) -> DataFrame:
+    """Totals of one poll: new events and the number of files that gave them; one row."""
+    return events.agg(
+        F.count(F.lit(1)).alias("items_added"), F.count_distinct("file_id").alias("files_with_items")
+    )

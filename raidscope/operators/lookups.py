@@ -77,8 +77,14 @@ def datacenter_countries(events: DataFrame, countries: DataFrame) -> DataFrame:
 
 def server_labels(events: DataFrame, countries: DataFrame) -> DataFrame:
     """``Germany (FRM)`` per data-center name; ``Unknown`` when the name has no country part."""
-    located = with_country_name(datacenter_location(events), countries)
+    labelled = with_server_label(datacenter_names(events), countries)
+    return labelled.select("dc_name", F.col("server_label").alias("label"))
+
+
+def with_server_label(df: DataFrame, countries: DataFrame, dc_col: str = "dc_name") -> DataFrame:
+    """Add ``server_label`` (``Germany (FRM)``; ``Unknown`` without a country part) to any frame."""
+    located = with_country_name(with_location(df, dc_col), countries)
     label = F.when(F.col("country_code") == UNKNOWN, F.lit(UNKNOWN)).otherwise(
         F.concat(F.col("country_name"), F.lit(" ("), F.col("city_code"), F.lit(")"))
     )
-    return located.select("dc_name", label.alias("label"))
+    return located.withColumn("server_label", label)

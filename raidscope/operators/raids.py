@@ -33,12 +33,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def message_fields(line: Column) -> dict[str, Column]:
     """The four message values of a raid line, keyed by output column name."""
-    content = fx.content_from_profile(line)
     return {
-        "ip": fx.field_value(content, *fx.IP_FIELD),
-        "map_raw": fx.field_value(content, *fx.MAP_FIELD),
-        "raid_id": fx.field_value(content, *fx.RAID_ID_FIELD),
-        "sid": fx.field_value(content, *fx.SID_FIELD),
+        "ip": fx.field_value(line, *fx.IP_FIELD),
+        "map_raw": fx.field_value(line, *fx.MAP_FIELD),
+        "raid_id": fx.field_value(line, *fx.RAID_ID_FIELD),
+        "sid": fx.field_value(line, *fx.SID_FIELD),
     }
 
 
@@ -64,12 +63,13 @@ def parsed_columns(line: Column) -> list[Column]:
 def parse_raids(lines: DataFrame) -> DataFrame:
     """One typed event per distinct raid line, keyed by ``(file_path, line_no)``.
 
-    Lines are parsed before de-duplication, so the shuffle carries the narrow
-    parsed columns instead of whole lines.
+    Only raid lines (a cheap substring filter) are de-duplicated; parsing runs
+    after that shuffle, so it is spread over all shuffle partitions whatever the
+    input layout, and only the fields a caller keeps are parsed.
     """
     line = F.col("line")
-    parsed = lines.filter(fx.is_raid_line(line)).select("file_path", "line_no", *parsed_columns(line))
-    return parsed.dropDuplicates(["file_path", "line_no"])
+    raid = dedupe_lines(lines.filter(fx.is_raid_line(line)).select("file_path", "line_no", "line"))
+    return raid.select("file_path", "line_no", *parsed_columns(line))
 
 
 def fill_defaults(parsed: DataFrame, now: dt.datetime) -> DataFrame:
@@ -94,17 +94,16 @@ def fill_defaults(parsed: DataFrame, now: dt.datetime) -> DataFrame:
 def stored_events(lines: DataFrame, now: dt.datetime, distinct: bool = True) -> DataFrame:
     """Raid events in stored form straight from lines.
 
-    The file id replaces the path before the de-duplication shuffle, which then
-    carries only fixed-width keys and the parsed fields. ``distinct=False`` skips
-    de-duplication for lines read from files, whose line numbers are unique.
+    The file id replaces the path before the de-duplication shuffle; the lines are
+    parsed after it (see ``parse_raids``). ``distinct=False`` skips de-duplication
+    for lines read from files, whose line numbers are unique; they are parsed
+    where they are read.
     """
     line = F.col("line")
-    parsed = lines.filter(fx.is_raid_line(line)).select(
-        file_id(F.col("file_path")).alias("file_id"), "line_no", *parsed_columns(line)
-    )
+    raid = lines.filter(fx.is_raid_line(line)).select(file_id(F.col("file_path")).alias("file_id"), "line_no", "line")
     if distinct:
-        parsed = parsed.dropDuplicates(["file_id", "line_no"])
-    return fill_defaults(parsed, now)
+        raid = raid.dropDuplicates(["file_id", "line_no"])
+    return fill_defaults(raid.select("file_id", "line_no", *parsed_columns(line)), now)
 
 
 def imputed_timestamp_rows(lines: DataFrame) -> DataFrame:

@@ -191,7 +191,7 @@ def plan_poll(
     inserted = _ledger_rows(new_files, complete, events, now, "usable")
     grown = todo.filter(F.col("__is_known")).select("file_id", F.col("usable").alias("line_count"), "size_bytes")
     new_ledger = G.upsert_ledger(ledger, inserted, grown, events, now)
-    return ScanBatch(store.next_batch_id(), store.generation(), events, new_ledger)
+    return ScanBatch(store.next_batch_id(), store.generation(), events, new_ledger, summary=G.poll_summary(events))
 
 
 def poll(spark, live_roots, store_path: str, now: dt.datetime, mount=None, flush=False, initial_ledger=None) -> ScanBatch:

@@ -34,6 +34,7 @@ class EventStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._commits: list[tuple[int, int]] | None = None
 
     # -- paths -------------------------------------------------------------
     def _dir(self, kind: str) -> str:
@@ -44,11 +45,21 @@ class EventStore:
 
     # -- commits -----------------------------------------------------------
     def commits(self) -> list[tuple[int, int]]:
-        """Committed ``(batch_id, generation)`` pairs; one small row per batch."""
-        if not fs.exists(self.spark, self._dir("commits")):
-            return []
-        rows = self.spark.read.schema(_COMMITS).parquet(self._dir("commits")).select("batch_id", "generation").collect()
-        return sorted((int(r.batch_id), int(r.generation)) for r in rows)
+        """Committed ``(batch_id, generation)`` pairs; one small row per batch.
+
+        Read once per store object and refreshed by its own commits (one writer per store).
+        """
+        if self._commits is None:
+            if not fs.exists(self.spark, self._dir("commits")):
+                self._commits = []
+            else:
+                rows = self.spark.read.schema(_COMMITS).parquet(self._dir("commits")).select("batch_id", "generation").collect()
+                self._commits = sorted((int(r.batch_id), int(r.generation)) for r in rows)
+        return list(self._commits)
+
+    def refresh(self) -> None:
+        """Forget the cached commit list, e.g. after another process committed."""
+        self._commits = None
 
     def generation(self) -> int:
         commits = self.commits()
@@ -105,6 +116,7 @@ class EventStore:
     def commit(self, batch_id: int, generation: int, now: dt.datetime) -> None:
         row = self.spark.createDataFrame([(int(generation), now)], "generation long, committed_at timestamp_ntz")
         row.coalesce(1).write.mode("overwrite").parquet(self._batch_dir("commits", batch_id))
+        self._commits = None
 
     def append(
         self,

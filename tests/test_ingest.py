@@ -96,6 +96,7 @@ def test_retry_after_failure_adds_no_duplicates(spark, tmp_path):
     assert store.events().count() == 0  # nothing visible before the commit
     I.full_scan(spark, [(ROOT, "Log Root")], store_path, now, mount=mount)
     I.full_scan(spark, [(ROOT, "Log Root")], store_path, now, mount=mount)
+    store.refresh()
     assert store.events().count() == 2
     assert store.ledger().count() == 1
 
@@ -116,3 +117,11 @@ def test_empty_batch_writes_nothing(spark, tmp_path):
     store = EventStore(spark, str(tmp_path / "store"))
     assert not store.append(I.empty_events(spark), None, 1, dt.datetime(2026, 1, 1))
     assert not (tmp_path / "store").exists() or not any((tmp_path / "store").rglob("*.parquet"))
+
+
+def test_poll_summary_counts_new_events_and_files(spark, tmp_path):
+    tree, store = Tree(tmp_path / "tree"), str(tmp_path / "store")
+    tree.write(A, raid("2025-11-17", "R1") + "\n" + OTHER + "\n" + raid("2025-11-18", "R2") + "\n")
+    tree.write(f"{ROOT}/s2/b application.log", OTHER + "\n")
+    batch = I.poll(spark, [ROOT], store, dt.datetime(2026, 1, 1), mount=str(tmp_path / "tree"))
+    assert tuple(batch.summary.first()) == (2, 1)
