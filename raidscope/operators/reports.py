@@ -224,3 +224,24 @@ def server_distribution_from_counts(counts: DataFrame, countries: DataFrame) ->
 def time_span_from_bounds(bounds: DataFrame) -> DataFrame:
     """``time_span`` from rows of ``(first_ts, last_ts)``; one row, ``No data`` when empty."""
     return time_span(bounds.select(F.col("first_ts").alias("event_ts")).unionByName(bounds.select(F.col("last_ts").alias("event_ts"))))
+
+
+def daily_raid_counts(raids: DataFrame, start=None, end=None) -> DataFrame:
+    """Events per calendar day with a running total, oldest day first.
+
+    The running total is a window over the per-day rows only (one row per day).
+    """
+    per_day = filter_date_range(raids, start, end).groupBy("event_date").agg(F.count(F.lit(1)).alias("raid_count"))
+    running = F.sum("raid_count").over(Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0))
+    return per_day.withColumn("running_count", running.cast("long")).orderBy("event_date")
+
+
+def map_country_matrix(raids: DataFrame, aliases: DataFrame, countries: DataFrame, start=None, end=None) -> DataFrame:
+    """Events per (display map, server country); a blank data center counts as ``Unknown``.
+
+    Counted per raw (map, data center) pair first, so both lookups see aggregated rows.
+    """
+    pairs = filter_date_range(raids, start, end).groupBy("map_raw", "dc_name").agg(F.count(F.lit(1)).alias("n"))
+    named = with_country_name(with_location(with_map_name(pairs, aliases)), countries)
+    matrix = named.groupBy("map_name", "country_name").agg(F.sum("n").cast("long").alias("raid_count"))
+    return matrix.orderBy(F.col("raid_count").desc(), "map_name", "country_name")

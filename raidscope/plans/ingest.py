@@ -21,6 +21,7 @@ from raidscope.operators import catalog as C
 from raidscope.operators import ledger as G
 from raidscope.operators.raids import fill_defaults, parsed_columns
 from raidscope.schemas import LEDGER, LOG_ROOT, RAIDS
+from raidscope.sources.checkpoint import materialize
 from raidscope.sources.listing import discover_files, list_dirs
 from raidscope.sources.store import EventStore
 from raidscope.sources.text import read_lines
@@ -119,7 +120,8 @@ def plan_full_scan(
     ledger = spark.createDataFrame([], LEDGER) if rebuild else store.ledger(initial_ledger)
     new = G.unprocessed_files(files, ledger)
     lines, stats = _read(spark, new, mount)
-    events = _stored(lines, now)
+    # Computed once: the emptiness test, the write and the ledger counts all reuse it.
+    events = materialize(_stored(lines, now))
     rows = _ledger_rows(new, stats, events, now, "line_count")
     report_files = files.withColumn("file_path", F.col("file_key"))
     report = G.scan_report(report_files, ledger, events)
@@ -186,7 +188,7 @@ def plan_poll(
     wanted = lines.join(todo.select("file_id", "__done", "usable"), "file_id").filter(
         (F.col("line_no") > F.col("__done")) & (F.col("line_no") <= F.col("usable"))
     )
-    events = _stored(wanted, now)
+    events = materialize(_stored(wanted, now))
     new_files = todo.filter(~F.col("__is_known"))
     inserted = _ledger_rows(new_files, complete, events, now, "usable")
     grown = todo.filter(F.col("__is_known")).select("file_id", F.col("usable").alias("line_count"), "size_bytes")

@@ -168,3 +168,31 @@ SELECT CAST((SELECT count(*) FROM log_dirs) AS BIGINT) AS folders,
   CAST(count(*) FILTER (WHERE known) AS BIGINT) AS files_skipped
 FROM f
 """
+
+# Poll scope: application logs inside a first-level folder of a live root.
+_POLLED_SQL = f"""SELECT * FROM ({DISTINCT_FILES_SQL}) WHERE file_id IN (
+  SELECT md5(file_path) FROM log_files WHERE source = 'Log Root' AND dir_name IS NOT NULL
+    AND regexp_matches(lower(file_name), 'application(_[0-9]+)?\\.log$'))"""
+
+LEDGER_AFTER_POLL_SQL = f"""
+WITH ev AS ({STORED_EVENTS_SQL}),
+polled AS ({_POLLED_SQL}),
+counts AS ({LINE_COUNTS_SQL}),
+grown AS (
+  SELECT p.file_id, CAST(coalesce(c.line_count, 0) AS BIGINT) AS line_count, p.size_bytes,
+    (SELECT count(*) FROM ev WHERE ev.file_id = p.file_id AND ev.line_no > g.processed_lines) AS added
+  FROM polled p JOIN ingest_ledger g ON g.file_id = p.file_id LEFT JOIN counts c ON c.file_path = p.file_path
+  WHERE coalesce(c.line_count, 0) > g.processed_lines)
+SELECT g.file_id, g.file_name, g.file_path,
+  CASE WHEN u.file_id IS NULL THEN g.processed_at ELSE TIMESTAMP '2026-01-01 00:00:00' END AS processed_at,
+  CAST(CASE WHEN u.file_id IS NULL THEN g.item_count ELSE g.item_count + u.added END AS BIGINT) AS item_count,
+  CAST(CASE WHEN u.file_id IS NULL THEN g.processed_lines ELSE u.line_count END AS BIGINT) AS processed_lines,
+  CAST(CASE WHEN u.file_id IS NULL THEN g.size_bytes ELSE u.size_bytes END AS BIGINT) AS size_bytes
+FROM ingest_ledger g LEFT JOIN grown u ON u.file_id = g.file_id
+UNION ALL
+SELECT p.file_id, p.file_name, p.file_path, TIMESTAMP '2026-01-01 00:00:00',
+  CAST((SELECT count(*) FROM ev WHERE ev.file_id = p.file_id) AS BIGINT),
+  CAST(coalesce(c.line_count, 0) AS BIGINT), p.size_bytes
+FROM polled p LEFT JOIN counts c ON c.file_path = p.file_path
+WHERE NOT EXISTS (SELECT 1 FROM ingest_ledger g WHERE g.file_id = p.file_id)
+"""

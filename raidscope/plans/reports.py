@@ -238,3 +238,43 @@ l AS (SELECT m.*, {_MAP_NAME_SQL} AS map_name,
   CASE WHEN instr(dc_name, '-') > 0 THEN upper(trim(split_part(dc_name, '-', 2))) ELSE 'Unknown' END AS city_code FROM m)
 SELECT CAST(position AS BIGINT) AS position, event_ts, map_name, {_COUNTRY_NAME_SQL} AS country_name, city_code, raid_id
 FROM l ORDER BY position"""
+
+# The newest event described: display map, country and city, and the location text.
+_DESCRIBED_LATEST_SQL = f"""WITH m AS ({LATEST_RAID_SQL}),
+l AS (SELECT m.*, {_MAP_NAME_SQL} AS map_name,
+  CASE WHEN instr(dc_name, '-') > 0 THEN upper(trim(split_part(dc_name, '-', 1))) ELSE 'Unknown' END AS country_code,
+  CASE WHEN instr(dc_name, '-') > 0 THEN upper(trim(split_part(dc_name, '-', 2))) ELSE 'Unknown' END AS city_code FROM m),
+d AS (SELECT l.*, {_COUNTRY_NAME_SQL} AS country_name FROM l)
+SELECT d.*, CASE WHEN city_code = '' THEN country_name ELSE country_name || ', ' || city_code END AS location FROM d"""
+
+RAID_SUMMARY_SQL = f"""WITH d AS ({_DESCRIBED_LATEST_SQL})
+SELECT coalesce((SELECT 'Last raid (' || raid_id || ') on ' || map_name || ' at ' || strftime(event_ts, '%Y-%m-%d %H:%M')
+  || ' played on ' || location || ' (' || ip || ')' FROM d), 'No raid data available') AS summary"""
+
+RAID_CARD_SQL = f"""WITH d AS ({_DESCRIBED_LATEST_SQL})
+SELECT coalesce((SELECT map_name FROM d), 'No raid data') AS map_name,
+  coalesce((SELECT location || ' • ' || ip FROM d), '') AS details,
+  coalesce((SELECT strftime(event_ts, '%Y-%m-%d %H:%M') FROM d), '') AS played_at"""
+
+
+def daily_raid_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per day with a running total over all stored events."""
+    return RP.daily_raid_counts(events_from_table(spark, base_dir))
+
+
+def map_country_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per display map and server country."""
+    return RP.map_country_matrix(events_from_table(spark, base_dir), _aliases(spark, base_dir), _countries(spark, base_dir))
+
+
+DAILY_RAID_COUNTS_SQL = f"""WITH {_EV}
+SELECT event_date, CAST(count(*) AS BIGINT) AS raid_count,
+  CAST(sum(count(*)) OVER (ORDER BY event_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_count
+FROM ev GROUP BY event_date ORDER BY event_date"""
+
+MAP_COUNTRY_MATRIX_SQL = f"""WITH {_EV},
+l AS (SELECT m.map_raw, {_MAP_NAME_SQL} AS map_name,
+  CASE WHEN instr(m.dc_name, '-') > 0 THEN upper(trim(split_part(m.dc_name, '-', 1))) ELSE 'Unknown' END AS country_code
+  FROM ev m)
+SELECT map_name, {_COUNTRY_NAME_SQL} AS country_name, CAST(count(*) AS BIGINT) AS raid_count
+FROM l GROUP BY ALL ORDER BY raid_count DESC, map_name, country_name"""

@@ -51,6 +51,11 @@ PAIRS = [
     (reports.raids_in_date_range, reports.RAIDS_IN_OCTOBER_2025_SQL),
     (reports.raids_last_days, reports.RAIDS_LAST_7_DAYS_SQL),
     (reports.raids_by_preset, reports.RAIDS_LAST_90_DAYS_PRESET_SQL),
+    (reports.raid_summary, reports.RAID_SUMMARY_SQL),
+    (reports.raid_card, reports.RAID_CARD_SQL),
+    (reports.daily_raid_counts, reports.DAILY_RAID_COUNTS_SQL),
+    (reports.map_country_matrix, reports.MAP_COUNTRY_MATRIX_SQL),
+    (ledger.ledger_after_poll, ledger.LEDGER_AFTER_POLL_SQL),
     (ledger.unprocessed_files, ledger.UNPROCESSED_FILES_SQL),
     (ledger.file_state, ledger.FILE_STATE_SQL),
     (ledger.grown_files, ledger.GROWN_FILES_SQL),
@@ -62,7 +67,7 @@ PAIRS = [
 ]
 
 TABLES = ["log_lines", "log_files", "log_dirs", "ingest_ledger", "map_aliases", "country_codes"]
-ORDERED = {reports.map_distribution, reports.server_distribution, reports.country_distribution,
+ORDERED = {reports.daily_raid_counts, reports.map_country_matrix, reports.map_distribution, reports.server_distribution, reports.country_distribution,
            reports.country_top8_misc, reports.recent_raids, reports.raw_map_counts}
 
 
