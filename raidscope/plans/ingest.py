@@ -60,8 +60,11 @@ def catalog_files(spark: SparkSession, roots, mount: str | None = None, identity
     listed = discover_files(spark, _roots(roots), mount)
     files = C.distinct_files(C.log_file_catalog(listed))
     if identity == "relative":
+        # Copies in live and archive roots are one file; the live copy (a superset of
+        # the archived prefix) wins.
         keyed = files.withColumn("file_key", C.relative_path())
-        keyed = keyed.groupBy("file_key").agg(F.min_by(F.struct(*keyed.columns), F.col("file_path")).alias("w")).select("w.*")
+        live_first = F.struct(F.when(F.col("source") == LOG_ROOT, 0).otherwise(1), F.col("file_path"))
+        keyed = keyed.groupBy("file_key").agg(F.min_by(F.struct(*keyed.columns), live_first).alias("w")).select("w.*")
     else:
         keyed = files.withColumn("file_key", F.col("file_path"))
     return keyed.withColumn("file_id", file_id(F.col("file_key")))

@@ -125,3 +125,19 @@ def test_poll_summary_counts_new_events_and_files(spark, tmp_path):
     tree.write(f"{ROOT}/s2/b application.log", OTHER + "\n")
     batch = I.poll(spark, [ROOT], store, dt.datetime(2026, 1, 1), mount=str(tmp_path / "tree"))
     assert tuple(batch.summary.first()) == (2, 1)
+
+
+def test_relative_identity_loads_archived_copy_once(spark, tmp_path):
+    tree, store = Tree(tmp_path / "tree"), str(tmp_path / "store")
+    live_copy = f"{ROOT}/s1/x application_000.log"
+    archived = "/data/Log Storage/s1/x application_000.log"
+    tree.write(live_copy, raid("2025-11-17", "R1") + "\n" + raid("2025-11-18", "R2") + "\n")
+    tree.write(archived, raid("2025-11-17", "R1") + "\n")
+    roots = [(ROOT, "Log Root"), ("/data/Log Storage", "Log Storage")]
+    now = dt.datetime(2026, 1, 1)
+    I.full_scan(spark, roots, store, now, mount=str(tmp_path / "tree"), identity="relative")
+    I.full_scan(spark, roots, store, now, mount=str(tmp_path / "tree"), identity="relative")
+    events = EventStore(spark, store).events()
+    assert sorted(r.raid_id for r in events.collect()) == ["R1", "R2"]
+    ledger = EventStore(spark, store).ledger().collect()
+    assert [r.file_path for r in ledger] == ["s1/x application_000.log"]

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from raidscope.operators import catalog as C
 from raidscope.operators import filters as FL
 from raidscope.operators import lookups as LK
 from raidscope.operators import reports as RP
+from raidscope.plans.parsing import events_from_table
+from raidscope.sources.tables import read_table
 from raidscope.schemas import DIRS, RAIDS
 
 NOW = dt.datetime(2024, 1, 31, 12, 0, 0)
@@ -141,3 +144,15 @@ def test_retention_plan_and_targets(spark):
     assert sum(a == "keep" for _, a in plan.values()) == 5
     targets = {r.dir_path: r.target for r in C.archive_targets(C.retention_plan(dirs, 5), dirs, dt.datetime(2026, 1, 1)).collect()}
     assert targets == {f"{live}/s1": f"{storage}/s1_20260101_000000", f"{live}/s2": f"{storage}/s2"}
+
+
+def test_approximate_distinct_raids_within_five_percent(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    events = events_from_table(spark, folder)
+    aliases = read_table(spark, folder, "map_aliases")
+    approx = {r.map_name: r.raid_estimate for r in RP.distinct_raids_per_map(events, aliases).collect()}
+    named = LK.with_map_name(events.filter(F.col("raid_id") != ""), aliases)
+    exact = {r.map_name: r.n for r in named.groupBy("map_name").agg(F.countDistinct("raid_id").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    for name, n in exact.items():
+        assert abs(approx[name] - n) <= 0.05 * n, (name, approx[name], n)
