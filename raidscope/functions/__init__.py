@@ -7,7 +7,6 @@ alike.
 
 from raidscope.functions.text import file_id, strip_bom, trim_unicode
 from raidscope.functions.fields import (
-    content_from_profile,
     datacenter_code,
     datacenter_name,
     event_time,
@@ -24,7 +23,6 @@ from raidscope.functions.names import is_application_log
 
 __all__ = [
     "city_code",
-    "content_from_profile",
     "country_code",
     "datacenter_code",
     "datacenter_name",

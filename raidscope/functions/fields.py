@@ -49,12 +49,6 @@ def is_raid_line(line: Column) -> Column:
     return has_ip_marker(line) & has_profile_marker(line) & has_four_fields(line)
 
 
-def content_from_profile(line: Column) -> Column:
-    """Text from the first ``Profileid:`` to the end of the line; null without it."""
-    pos = F.instr(line, PROFILE_MARKER)
-    return F.when(pos > 0, line.substr(pos, F.length(line) - pos + 1))
-
-
 def field_value(line: Column, marker: str, stop: str) -> Column:
     """Trimmed text after the first ``marker`` that follows ``Profileid:``, up to ``stop``
     or the end of the line.

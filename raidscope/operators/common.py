@@ -13,15 +13,32 @@ from raidscope.functions.labels import pct_label, share_pct
 MAX_BROADCAST_ROWS = 100_000
 
 
+# Verdicts of earlier counts, keyed by plan and input files: a lookup that is read
+# again unchanged is not counted again.
+_SMALL: dict[tuple, bool] = {}
+
+
+def _plan_key(df: DataFrame, max_rows: int) -> tuple | None:
+    try:
+        files = tuple(sorted(df.inputFiles()))
+        return (df._jdf.queryExecution().analyzed().semanticHash(), files, max_rows)
+    except Exception:
+        return None
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting that it has at most ``max_rows`` rows.
 
     Larger frames are returned unchanged, so the planner (and AQE at run time)
     chooses a shuffle join instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = _plan_key(df, max_rows)
+    small = _SMALL.get(key) if key is not None else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _SMALL[key] = small
+    return F.broadcast(df) if small else df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -44,3 +61,9 @@ def with_share(counts: DataFrame, count_col: str = "raid_count") -> DataFrame:
 def newest_event_order() -> list[Column]:
     """Event order used by every 'latest' report: time, then file id, then line, all descending."""
     return [F.col("event_ts").desc(), F.col("file_id").desc(), F.col("line_no").desc()]
+
+
+def local_lookup(spark, rows: list, schema: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A lookup frame built from rows held here; its size is known, so no count is needed."""
+    df = spark.createDataFrame(rows, schema)
+    return F.broadcast(df) if len(rows) <= max_rows else df

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidscope.operators.common import bounded_broadcast
+from raidscope.operators.common import local_lookup
 from raidscope.schemas import FILES
 from raidscope.sources import fs
 
@@ -59,7 +59,7 @@ def discover_files(spark: SparkSession, roots: Iterable[tuple[str, str]], mount:
     parts = F.split(F.col("file_path"), "/", -1)
     ancestors = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda k: F.array_join(F.slice(parts, 1, k), "/"))
     with_ancestors = listing.withColumn("root", F.explode(ancestors))
-    root_table = bounded_broadcast(spark.createDataFrame(roots, "root string, source string"))
+    root_table = local_lookup(spark, roots, "root string, source string")
     matched = with_ancestors.join(root_table, "root")
     rel = F.expr("substring(file_path, length(root) + 2)")
     dir_name = F.when(F.instr(rel, "/") > 0, F.substring_index(rel, "/", 1))
