@@ -121,6 +121,8 @@ def plan_full_scan(
     roots = _roots(roots)
     files = catalog_files(spark, roots, mount, identity)
     ledger = spark.createDataFrame([], LEDGER) if rebuild else store.ledger(initial_ledger)
+    # One listing snapshot (one row per file) serves the read, the ledger and the reports.
+    files = materialize(files)
     new = G.unprocessed_files(files, ledger)
     lines, stats = _read(spark, new, mount)
     # Computed once: the emptiness test, the write and the ledger counts all reuse it.
@@ -177,8 +179,9 @@ def plan_poll(
         "file_id",
         "left",
     )
-    changed = state.filter(
-        F.col("__known").isNull() | F.col("__seen").isNull() | (F.col("__seen") != F.col("size_bytes"))
+    # One listing snapshot (one row per file) serves the read and the ledger update.
+    changed = materialize(
+        state.filter(F.col("__known").isNull() | F.col("__seen").isNull() | (F.col("__seen") != F.col("size_bytes")))
     )
     lines, stats = _read(spark, changed, mount)
     held = F.when(F.col("terminated") | F.lit(bool(flush)), F.lit(0)).otherwise(F.lit(1))

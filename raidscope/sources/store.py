@@ -101,8 +101,11 @@ class EventStore:
         """Write (or rewrite) one batch of events; an empty batch writes no files."""
         if events.isEmpty():
             return False
+        # Rebalancing on the day lets AQE split a hot day and merge quiet ones, so
+        # each day gets a few well-sized files instead of one per task.
         (
             events.select(*RAID_COLUMNS)
+            .hint("rebalance", "event_date")
             .sortWithinPartitions("event_date")
             .write.mode("overwrite")
             .partitionBy("event_date")
@@ -111,7 +114,7 @@ class EventStore:
         return True
 
     def write_ledger(self, ledger: DataFrame, batch_id: int) -> None:
-        ledger.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(self._batch_dir("ledger", batch_id))
+        ledger.select(*LEDGER_COLUMNS).hint("rebalance").write.mode("overwrite").parquet(self._batch_dir("ledger", batch_id))
 
     def commit(self, batch_id: int, generation: int, now: dt.datetime) -> None:
         row = self.spark.createDataFrame([(int(generation), now)], "generation long, committed_at timestamp_ntz")
