@@ -11,10 +11,12 @@ from raidscope.functions.text import file_id
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_path, line_no)``; re-delivered copies count once.
 
-    Copies are equal in every column, so whichever copy survives is right. The
-    aggregation is partial, so copies collapse before the shuffle.
+    Rows sharing a file and line number are copies, equal in every column, so a
+    distinct over the whole row removes them. It runs as a hash aggregate with a
+    map-side partial step, so even a very large group of copies collapses before
+    the shuffle.
     """
-    return lines.dropDuplicates(["file_path", "line_no"])
+    return lines.distinct()
 
 
 def line_counts(lines: DataFrame) -> DataFrame:

@@ -102,7 +102,8 @@ def stored_events(lines: DataFrame, now: dt.datetime, distinct: bool = True) ->
     line = F.col("line")
     raid = lines.filter(fx.is_raid_line(line)).select(file_id(F.col("file_path")).alias("file_id"), "line_no", "line")
     if distinct:
-        raid = raid.dropDuplicates(["file_id", "line_no"])
+        # Copies are equal in every column: a hash distinct with a map-side partial step.
+        raid = raid.distinct()
     return fill_defaults(raid.select("file_id", "line_no", *parsed_columns(line)), now)
 
 

@@ -51,10 +51,14 @@ def server_distribution(raids: DataFrame, countries: DataFrame, start=None, end=
     )
 
 
+def country_counts(servers: DataFrame) -> DataFrame:
+    """The data-center report rolled up by country name, unordered."""
+    return servers.groupBy("country_name").agg(F.sum("raid_count").cast("long").alias("raid_count"))
+
+
 def country_distribution(servers: DataFrame) -> DataFrame:
     """The data-center report rolled up by country name; largest first."""
-    rolled = servers.groupBy("country_name").agg(F.sum("raid_count").cast("long").alias("raid_count"))
-    return rolled.orderBy(F.col("raid_count").desc(), F.col("country_name"))
+    return country_counts(servers).orderBy(F.col("raid_count").desc(), F.col("country_name"))
 
 
 def top_n_with_misc(counts: DataFrame, n: int = 8, name_col: str = "country_name") -> DataFrame:
@@ -67,13 +71,13 @@ def top_n_with_misc(counts: DataFrame, n: int = 8, name_col: str = "country_name
         F.row_number().over(Window.orderBy(F.col("raid_count").desc(), F.col(name_col))).cast("long"),
     )
     bucket = F.least(F.col("rank"), F.lit(n + 1)).cast("long")
-    grouped = ranked.groupBy(bucket.alias("rank")).agg(
-        F.sum("raid_count").cast("long").alias("raid_count"), F.first(name_col).alias("__name")
+    label = F.when(F.col("rank") > n, F.lit("Misc")).otherwise(F.col(name_col))
+    grouped = ranked.groupBy(bucket.alias("rank"), label.alias(name_col)).agg(
+        F.sum("raid_count").cast("long").alias("raid_count")
     )
-    label = F.when(F.col("rank") > n, F.lit("Misc")).otherwise(F.col("__name"))
     return (
         grouped.filter((F.col("rank") <= n) | (F.col("raid_count") > 0))
-        .select("rank", label.alias(name_col), "raid_count")
+        .select("rank", name_col, "raid_count")
         .orderBy("rank")
     )
 

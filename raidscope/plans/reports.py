@@ -46,7 +46,7 @@ def country_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def country_top8_misc(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.top_n_with_misc(country_distribution(spark, base_dir), 8)
+    return RP.top_n_with_misc(RP.country_counts(server_distribution(spark, base_dir)), 8)
 
 
 def latest_raid(spark: SparkSession, base_dir: str) -> DataFrame:
