@@ -169,7 +169,8 @@ def plan_poll(
 
     New files are read from line 1, grown files from their offset. Files whose
     size equals the size the ledger recorded are not read at all. Unless ``flush``
-    is set, a last line without a line end is held back until it is complete.
+    is set, a last line without a line end is held back until it is complete; a
+    flush reads every file in scope and takes such a line as it is.
     """
     roots = [(r, LOG_ROOT) for r in live_roots if r and str(r).strip()]
     files = catalog_files(spark, roots, mount).filter(F.col("dir_name").isNotNull())
@@ -180,9 +181,9 @@ def plan_poll(
         "left",
     )
     # One listing snapshot (one row per file) serves the read and the ledger update.
-    changed = materialize(
-        state.filter(F.col("__known").isNull() | F.col("__seen").isNull() | (F.col("__seen") != F.col("size_bytes")))
-    )
+    # A flush also re-reads unchanged files: their last line may have been held back.
+    unchanged = F.col("__seen") == F.col("size_bytes")
+    changed = materialize(state if flush else state.filter(F.col("__known").isNull() | F.col("__seen").isNull() | ~unchanged))
     lines, stats = _read(spark, changed, mount)
     held = F.when(F.col("terminated") | F.lit(bool(flush)), F.lit(0)).otherwise(F.lit(1))
     complete = stats.select("file_id", (F.col("line_count") - held).alias("usable"))

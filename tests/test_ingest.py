@@ -141,3 +141,15 @@ def test_relative_identity_loads_archived_copy_once(spark, tmp_path):
     assert sorted(r.raid_id for r in events.collect()) == ["R1", "R2"]
     ledger = EventStore(spark, store).ledger().collect()
     assert [r.file_path for r in ledger] == ["s1/x application_000.log"]
+
+
+def test_flush_takes_a_held_back_line_of_an_unchanged_file(spark, tmp_path):
+    tree, store = Tree(tmp_path / "tree"), str(tmp_path / "store")
+    mount = str(tmp_path / "tree")
+    tree.write(A, raid("2025-11-17", "R1") + "\n" + raid("2025-11-18", "R2"))
+    I.poll(spark, [ROOT], store, dt.datetime(2026, 1, 1), mount=mount)
+    assert totals(spark, store) == (1, 1)
+    I.poll(spark, [ROOT], store, dt.datetime(2026, 1, 2), mount=mount)
+    assert totals(spark, store) == (1, 1)
+    I.poll(spark, [ROOT], store, dt.datetime(2026, 1, 3), mount=mount, flush=True)
+    assert totals(spark, store) == (2, 2)
