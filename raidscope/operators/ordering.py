@@ -51,6 +51,8 @@ def number_rows(
     """``row_number()`` over ``group_cols`` ordered by ``order``, computed without skew.
 
     The order must be total within each group (no ties), so positions are exact.
+    The range-partitioned rows are checkpointed when this is called (one eager
+    job), because the per-slice counts and the rows must come from the same run.
     """
     keys = [F.col(c) for c in group_cols] + list(order)
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
