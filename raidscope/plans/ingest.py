@@ -78,7 +78,7 @@ def _event_payload(line: Column) -> list[Column]:
 def _read(spark, files: DataFrame, mount):
     """Read the listed files once: numbered lines with parsed events, and per-file stats."""
     paths = [r.file_path for r in files.select("file_path").distinct().collect()]
-    read = read_lines(spark, paths, mount, payload=_event_payload)
+    read = read_lines(spark, paths, mount, payload=_event_payload, verify=False)
     keys = files.select("file_path", "file_id")
     return read.lines.join(keys, "file_path"), read.files.join(keys, "file_path")
 

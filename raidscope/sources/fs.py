@@ -6,6 +6,7 @@ contents are always read by Spark tasks.
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -30,6 +31,16 @@ def _fs(spark: SparkSession, jpath):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def _is_local(spark: SparkSession, path: str) -> bool:
+    """Paths on the local file system: ``file:``, or no scheme when the default file system is local."""
+    if path.startswith("file:"):
+        return True
+    if "://" in path.split("/", 1)[0] or not path.startswith("/"):
+        return False
+    default = spark._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    return default.startswith("file:")
+
+
 def plain_path(uri: str) -> str:
     """``file:/x/y`` or ``file:///x/y`` as ``/x/y``; other schemes unchanged."""
     if uri.startswith("file://"):
@@ -40,12 +51,24 @@ def plain_path(uri: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    if _is_local(spark, path):
+        return os.path.exists(plain_path(path))
     jp = _jpath(spark, path)
     return bool(_fs(spark, jp).exists(jp))
 
 
 def list_dir(spark: SparkSession, path: str) -> list[Status]:
     """One level of ``path``; empty when it does not exist."""
+    if _is_local(spark, path):
+        folder = plain_path(path)
+        if not os.path.isdir(folder):
+            return []
+        out = []
+        with os.scandir(folder) as entries:
+            for e in entries:
+                st = e.stat()
+                out.append(Status(os.path.join(folder, e.name), e.name, e.is_dir(), int(st.st_mtime * 1000), int(st.st_size)))
+        return out
     jp = _jpath(spark, path)
     fs = _fs(spark, jp)
     if not fs.exists(jp):
@@ -59,11 +82,14 @@ def list_dir(spark: SparkSession, path: str) -> list[Status]:
 
 def existing_files(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """The given file paths that exist, checked with one listing per parent folder."""
+    paths = list(paths)
+    local = {p for p in paths if _is_local(spark, p)}
+    found = [p for p in local if os.path.isfile(plain_path(p))]
+    paths = [p for p in paths if p not in local]
     by_parent: dict[str, list[str]] = defaultdict(list)
     for p in paths:
         parent, _, _ = p.rpartition("/")
         by_parent[parent or "/"].append(p)
-    found = []
     for parent, members in by_parent.items():
         names = {s.name for s in list_dir(spark, parent) if not s.is_dir}
         found.extend(p for p in members if p.rpartition("/")[2] in names)

@@ -8,7 +8,7 @@ T = "2025-11-17 14:36:26.414"
 H = f"{T}|v|Debug|app|"
 
 
-def lines_frame(spark, texts, path="/root/s/x application_000.log") -> DataFrame:
+def lines_frame(spark, texts, path="/logs/s/x application_000.log") -> DataFrame:
     return spark.createDataFrame([(path, i + 1, t) for i, t in enumerate(texts)], LINES)
 
 

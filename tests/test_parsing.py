@@ -62,7 +62,7 @@ def test_stored_form_defaults(spark):
     assert (first.map_raw, first.raid_id, first.dc_name, first.dc_code) == ("", "", "", "")
     assert first.event_date == dt.date(2026, 1, 1)
     assert got[2].event_ts == ts(T) and not got[2].ts_imputed
-    assert first.file_id == hashlib.md5("/root/s/x application_000.log".encode("utf-8")).hexdigest()
+    assert first.file_id == hashlib.md5("/logs/s/x application_000.log".encode("utf-8")).hexdigest()
 
 
 def test_event_time_shapes(spark):
