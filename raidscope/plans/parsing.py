@@ -9,15 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 from raidscope.operators import lines as L
 from raidscope.operators import raids as R
 from raidscope.operators.ledger import file_item_counts as _file_item_counts
-from raidscope.sources.tables import read_table
+from raidscope.schemas import RAIDS
+from raidscope.sources import fs
+from raidscope.sources.checkpoint import work_folder
+from raidscope.sources.tables import read_table, table_path
 
 # Fixed clock of the stored-event jobs: missing timestamps and ingest times use it.
 REPORT_NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
+# Stored-event tables already parsed in this process, by session, table version and clock.
+_PARSED: dict[tuple, str] = {}
+
+
 def events_from_table(spark: SparkSession, base_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
-    """Stored events of the collected ``log_lines`` table."""
-    return R.stored_events(read_table(spark, base_dir, "log_lines"), now)
+    """Stored events of the collected ``log_lines`` table.
+
+    The lines are parsed once per session and table version into a Parquet table
+    in the shared checkpoint folder, and every report reads that table, as reports
+    over the event store do. A changed table (new modification time or size) is
+    parsed again.
+    """
+    source = table_path(base_dir, "log_lines")
+    key = (spark.sparkContext.applicationId, source, fs.version(spark, source), now)
+    parsed = _PARSED.get(key)
+    if parsed is None or not fs.exists(spark, parsed):
+        parsed = f"{work_folder(spark, 'stored-events')}/events"
+        R.stored_events(read_table(spark, base_dir, "log_lines"), now).write.parquet(parsed)
+        _PARSED[key] = parsed
+    return spark.read.schema(RAIDS).parquet(parsed)
 
 
 def dedupe_delivered_lines(spark: SparkSession, base_dir: str) -> DataFrame:

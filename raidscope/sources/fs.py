@@ -102,3 +102,19 @@ _GLOB_CHARS = set("{}[]*?\\")
 def glob_escape(path: str) -> str:
     """Escape Hadoop glob characters so a path is read literally."""
     return "".join("\\" + ch if ch in _GLOB_CHARS else ch for ch in path)
+
+
+def version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(latest modification time in ms, total bytes) of a file, or of the files in a folder."""
+    if _is_local(spark, path):
+        target = plain_path(path)
+        if os.path.isfile(target):
+            st = os.stat(target)
+            return int(st.st_mtime * 1000), int(st.st_size)
+    else:
+        jp = _jpath(spark, path)
+        st = _fs(spark, jp).getFileStatus(jp)
+        if not st.isDirectory():
+            return int(st.getModificationTime()), int(st.getLen())
+    files = [s for s in list_dir(spark, path) if not s.is_dir]
+    return max((s.modified_ms for s in files), default=0), sum(s.size for s in files)

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from raidscope.operators import reports as RP
 from raidscope.plans import catalog, ledger, parsing, reports
 from raidscope.sources.store import EventStore
 from raidscope.operators.raids import stored_events
@@ -29,16 +30,20 @@ def test_no_python_in_plan(spark, small_dir, job):
         assert marker not in text
 
 
+def _map_report_from_lines(spark, small_dir):
+    events = stored_events(read_table(spark, small_dir, "log_lines"), dt.datetime(2026, 1, 1))
+    return RP.map_distribution(events, read_table(spark, small_dir, "map_aliases"))
+
+
 def test_lookups_are_broadcast_and_filters_pushed(spark, small_dir):
-    df = reports.map_distribution(spark, small_dir)
-    text = plan_text(df)
+    text = plan_text(_map_report_from_lines(spark, small_dir))
     assert "BroadcastHashJoin" in text
     assert "StringContains(line,Ip:)" in text and "StringContains(line,Profileid:)" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
 def test_only_needed_fields_are_parsed(spark, small_dir):
-    text = plan_text(reports.map_distribution(spark, small_dir))
+    text = plan_text(_map_report_from_lines(spark, small_dir))
     assert "Location: " in text and "shortId: " not in text and "Sid: " not in text
 
 
@@ -50,3 +55,10 @@ def test_store_date_filter_prunes_partitions(spark, small_dir, tmp_path):
     scan = [line for line in plan_text(ranged).splitlines() if "FileScan" in line or "Scan parquet" in line][0]
     assert "PartitionFilters" in scan and "event_date" in scan and "batch_id" in scan
     assert ranged.count() == events.filter(F.col("event_date").between(dt.date(2025, 10, 1), dt.date(2025, 10, 31))).count()
+
+
+def test_reports_share_one_parsed_table(spark, small_dir):
+    first = parsing.events_from_table(spark, small_dir)
+    second = parsing.events_from_table(spark, small_dir)
+    assert first.inputFiles() == second.inputFiles()
+    assert first.count() == stored_events(read_table(spark, small_dir, "log_lines"), dt.datetime(2026, 1, 1)).count()
