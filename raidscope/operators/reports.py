@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from raidscope.functions.location import UNKNOWN
 from raidscope.operators.common import newest_event_order, with_share
 from raidscope.operators.filters import filter_date_range
 from raidscope.operators.lookups import with_country_name, with_location, with_map_name

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from raidscope.operators import ledger as G
 from raidscope.operators import lines as L
-from raidscope.operators import raids as R
 from raidscope.plans.catalog import DISTINCT_FILES_SQL, distinct_files_across_roots, log_file_catalog
-from raidscope.plans.parsing import LINE_COUNTS_SQL, REPORT_NOW, STORED_EVENTS_SQL
+from raidscope.plans.parsing import LINE_COUNTS_SQL, REPORT_NOW, STORED_EVENTS_SQL, events_from_table
 from raidscope.schemas import LOG_ROOT
 from raidscope.sources.tables import read_table
 
@@ -47,14 +46,13 @@ def file_ledger_rows(spark: SparkSession, base_dir: str, now: dt.datetime = REPO
     files = distinct_files_across_roots(spark, base_dir)
     lines = _lines(spark, base_dir)
     new = G.unprocessed_files(files, _ledger(spark, base_dir))
-    return G.file_ledger_rows(new, L.line_counts(lines), R.stored_events(lines, now), now)
+    return G.file_ledger_rows(new, L.line_counts(lines), events_from_table(spark, base_dir, now), now)
 
 
-def _grown_update(files, ledger, lines, now):
+def _grown_update(files, ledger, lines, events):
     """Grown files with their catalog size, and the events after their old offsets."""
     counts = L.line_counts(lines)
     grown = G.grown_files(files, ledger, counts).join(files.select("file_id", "size_bytes"), "file_id")
-    events = R.stored_events(lines, now)
     offsets = grown.select("file_id", F.col("processed_lines").alias("__offset"))
     after = events.join(offsets, "file_id").filter(F.col("line_no") > F.col("__offset")).drop("__offset")
     return grown, after, counts, events
@@ -63,7 +61,7 @@ def _grown_update(files, ledger, lines, now):
 def advance_ledger_offsets(spark: SparkSession, base_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
     files = distinct_files_across_roots(spark, base_dir)
     ledger = _ledger(spark, base_dir)
-    grown, after, _, _ = _grown_update(files, ledger, _lines(spark, base_dir), now)
+    grown, after, _, _ = _grown_update(files, ledger, _lines(spark, base_dir), events_from_table(spark, base_dir, now))
     return G.advance_offsets(ledger, grown, after, now)
 
 
@@ -77,20 +75,20 @@ def ledger_after_poll(spark: SparkSession, base_dir: str, now: dt.datetime = REP
     polled = poll_scope(log_file_catalog(spark, base_dir))
     ledger = _ledger(spark, base_dir)
     lines = _lines(spark, base_dir)
-    grown, after, counts, events = _grown_update(polled, ledger, lines, now)
+    grown, after, counts, events = _grown_update(polled, ledger, lines, events_from_table(spark, base_dir, now))
     inserted = G.file_ledger_rows(G.unprocessed_files(polled, ledger), counts, events, now)
     return G.upsert_ledger(ledger, inserted, grown, after, now)
 
 
 def scan_report(spark: SparkSession, base_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
     files = distinct_files_across_roots(spark, base_dir)
-    return G.scan_report(files, _ledger(spark, base_dir), R.stored_events(_lines(spark, base_dir), now))
+    return G.scan_report(files, _ledger(spark, base_dir), events_from_table(spark, base_dir, now))
 
 
 def scan_summary(spark: SparkSession, base_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
     files = distinct_files_across_roots(spark, base_dir)
     dirs = read_table(spark, base_dir, "log_dirs")
-    return G.scan_summary(dirs, files, _ledger(spark, base_dir), R.stored_events(_lines(spark, base_dir), now))
+    return G.scan_summary(dirs, files, _ledger(spark, base_dir), events_from_table(spark, base_dir, now))
 
 
 # ---------------------------------------------------------------------------

@@ -86,7 +86,7 @@ def lines_after_offset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def file_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = read_table(spark, base_dir, "log_lines")
-    return _file_item_counts(L.line_counts(lines), R.stored_events(lines, REPORT_NOW))
+    return _file_item_counts(L.line_counts(lines), events_from_table(spark, base_dir))
 
 
 # ---------------------------------------------------------------------------
