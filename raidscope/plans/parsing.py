@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from raidscope.operators import lines as L
 from raidscope.operators import raids as R
 from raidscope.operators.ledger import file_item_counts as _file_item_counts
-from raidscope.schemas import RAIDS
+from raidscope.schemas import PARSED_RAIDS
 from raidscope.sources import fs
 from raidscope.sources.checkpoint import work_folder
 from raidscope.sources.tables import read_table, table_path
@@ -18,26 +18,31 @@ from raidscope.sources.tables import read_table, table_path
 REPORT_NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
-# Stored-event tables already parsed in this process, by session, table version and clock.
+# Parsed raid tables already written in this process, by session and table version.
 _PARSED: dict[tuple, str] = {}
 
 
-def events_from_table(spark: SparkSession, base_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
-    """Stored events of the collected ``log_lines`` table.
+def parsed_from_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed raid events of the collected ``log_lines`` table, absent fields null.
 
     The lines are parsed once per session and table version into a Parquet table
-    in the shared checkpoint folder, and every report reads that table, as reports
+    in the shared checkpoint folder, and every job reads that table, as reports
     over the event store do. A changed table (new modification time or size) is
     parsed again.
     """
     source = table_path(base_dir, "log_lines")
-    key = (spark.sparkContext.applicationId, source, fs.version(spark, source), now)
+    key = (spark.sparkContext.applicationId, source, fs.version(spark, source))
     parsed = _PARSED.get(key)
     if parsed is None or not fs.exists(spark, parsed):
-        parsed = f"{work_folder(spark, 'stored-events')}/events"
-        R.stored_events(read_table(spark, base_dir, "log_lines"), now).write.parquet(parsed)
+        parsed = f"{work_folder(spark, 'parsed-raids')}/raids"
+        R.parse_raids(read_table(spark, base_dir, "log_lines")).write.parquet(parsed)
         _PARSED[key] = parsed
-    return spark.read.schema(RAIDS).parquet(parsed)
+    return spark.read.schema(PARSED_RAIDS).parquet(parsed)
+
+
+def events_from_table(spark: SparkSession, base_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
+    """Stored events of the collected ``log_lines`` table (the parsed table in stored form)."""
+    return R.fill_defaults(parsed_from_table(spark, base_dir), now)
 
 
 def dedupe_delivered_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ def sid_datacenter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_raid_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.parse_raids(read_table(spark, base_dir, "log_lines"))
+    return parsed_from_table(spark, base_dir)
 
 
 def raid_defaults(spark: SparkSession, base_dir: str) -> DataFrame:

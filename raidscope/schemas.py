@@ -58,6 +58,20 @@ RAIDS = StructType(
 )
 RAID_COLUMNS = [f.name for f in RAIDS.fields]
 
+# Parsed raid lines before stored form: absent fields are null; key (file_path, line_no).
+PARSED_RAIDS = StructType(
+    [
+        StructField("file_path", StringType()),
+        StructField("line_no", LongType()),
+        StructField("event_ts", TimestampNTZType()),
+        StructField("ip", StringType()),
+        StructField("map_raw", StringType()),
+        StructField("raid_id", StringType()),
+        StructField("dc_name", StringType()),
+        StructField("dc_code", StringType()),
+    ]
+)
+
 # The file ledger: one row per ingested file.
 LEDGER = StructType(
     [
