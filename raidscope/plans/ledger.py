@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raidscope.operators import ledger as G
-from raidscope.operators import lines as L
 from raidscope.plans.catalog import DISTINCT_FILES_SQL, distinct_files_across_roots, log_file_catalog
-from raidscope.plans.parsing import LINE_COUNTS_SQL, REPORT_NOW, STORED_EVENTS_SQL, events_from_table
+from raidscope.plans.parsing import LINE_COUNTS_SQL, REPORT_NOW, STORED_EVENTS_SQL, counts_from_table, events_from_table
 from raidscope.schemas import LOG_ROOT
 from raidscope.sources.tables import read_table
 
@@ -19,10 +18,6 @@ def _ledger(spark, base_dir):
     return read_table(spark, base_dir, "ingest_ledger")
 
 
-def _lines(spark, base_dir):
-    return read_table(spark, base_dir, "log_lines")
-
-
 def unprocessed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     files = distinct_files_across_roots(spark, base_dir)
     return G.unprocessed_files(files, _ledger(spark, base_dir)).select("file_id", "file_path")
@@ -34,24 +29,22 @@ def file_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def grown_files(spark: SparkSession, base_dir: str) -> DataFrame:
     files = distinct_files_across_roots(spark, base_dir)
-    return G.grown_files(files, _ledger(spark, base_dir), L.line_counts(_lines(spark, base_dir)))
+    return G.grown_files(files, _ledger(spark, base_dir), counts_from_table(spark, base_dir))
 
 
 def ledger_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     files = distinct_files_across_roots(spark, base_dir)
-    return G.ledger_reconciliation(_ledger(spark, base_dir), files, L.line_counts(_lines(spark, base_dir)))
+    return G.ledger_reconciliation(_ledger(spark, base_dir), files, counts_from_table(spark, base_dir))
 
 
 def file_ledger_rows(spark: SparkSession, base_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
     files = distinct_files_across_roots(spark, base_dir)
-    lines = _lines(spark, base_dir)
     new = G.unprocessed_files(files, _ledger(spark, base_dir))
-    return G.file_ledger_rows(new, L.line_counts(lines), events_from_table(spark, base_dir, now), now)
+    return G.file_ledger_rows(new, counts_from_table(spark, base_dir), events_from_table(spark, base_dir, now), now)
 
 
-def _grown_update(files, ledger, lines, events):
+def _grown_update(files, ledger, counts, events):
     """Grown files with their catalog size, and the events after their old offsets."""
-    counts = L.line_counts(lines)
     grown = G.grown_files(files, ledger, counts).join(files.select("file_id", "size_bytes"), "file_id")
     offsets = grown.select("file_id", F.col("processed_lines").alias("__offset"))
     after = events.join(offsets, "file_id").filter(F.col("line_no") > F.col("__offset")).drop("__offset")
@@ -61,7 +54,7 @@ def _grown_update(files, ledger, lines, events):
 def advance_ledger_offsets(spark: SparkSession, base_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
     files = distinct_files_across_roots(spark, base_dir)
     ledger = _ledger(spark, base_dir)
-    grown, after, _, _ = _grown_update(files, ledger, _lines(spark, base_dir), events_from_table(spark, base_dir, now))
+    grown, after, _, _ = _grown_update(files, ledger, counts_from_table(spark, base_dir), events_from_table(spark, base_dir, now))
     return G.advance_offsets(ledger, grown, after, now)
 
 
@@ -74,8 +67,7 @@ def poll_scope(catalog: DataFrame) -> DataFrame:
 def ledger_after_poll(spark: SparkSession, base_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
     polled = poll_scope(log_file_catalog(spark, base_dir))
     ledger = _ledger(spark, base_dir)
-    lines = _lines(spark, base_dir)
-    grown, after, counts, events = _grown_update(polled, ledger, lines, events_from_table(spark, base_dir, now))
+    grown, after, counts, events = _grown_update(polled, ledger, counts_from_table(spark, base_dir), events_from_table(spark, base_dir, now))
     inserted = G.file_ledger_rows(G.unprocessed_files(polled, ledger), counts, events, now)
     return G.upsert_ledger(ledger, inserted, grown, after, now)
 

@@ -40,6 +40,25 @@ def parsed_from_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(PARSED_RAIDS).parquet(parsed)
 
 
+_COUNTED: dict[tuple, str] = {}
+
+
+def counts_from_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-file line counts of the collected ``log_lines`` table (one row per file).
+
+    Computed once per session and table version and written to the checkpoint
+    folder, like the parsed table; the ledger jobs all compare against it.
+    """
+    source = table_path(base_dir, "log_lines")
+    key = (spark.sparkContext.applicationId, source, fs.version(spark, source))
+    counted = _COUNTED.get(key)
+    if counted is None or not fs.exists(spark, counted):
+        counted = f"{work_folder(spark, 'line-counts')}/counts"
+        L.line_counts(read_table(spark, base_dir, "log_lines")).write.parquet(counted)
+        _COUNTED[key] = counted
+    return spark.read.schema("file_path string, line_count long, max_line_no long").parquet(counted)
+
+
 def events_from_table(spark: SparkSession, base_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
     """Stored events of the collected ``log_lines`` table (the parsed table in stored form)."""
     return R.fill_defaults(parsed_from_table(spark, base_dir), now)
@@ -82,7 +101,7 @@ def imputed_timestamp_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.line_counts(read_table(spark, base_dir, "log_lines"))
+    return counts_from_table(spark, base_dir)
 
 
 def lines_after_offset(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,8 +109,7 @@ def lines_after_offset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def file_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = read_table(spark, base_dir, "log_lines")
-    return _file_item_counts(L.line_counts(lines), events_from_table(spark, base_dir))
+    return _file_item_counts(counts_from_table(spark, base_dir), events_from_table(spark, base_dir))
 
 
 # ---------------------------------------------------------------------------
