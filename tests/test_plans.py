@@ -11,6 +11,7 @@ from raidscope.sources.store import EventStore
 from raidscope.operators.raids import stored_events
 from raidscope.operators.filters import filter_date_range
 from raidscope.sources.tables import read_table
+from tests.helpers import H
 
 JOBS = [
     reports.map_distribution, reports.server_distribution, reports.country_top8_misc, reports.recent_raids,
@@ -62,3 +63,16 @@ def test_reports_share_one_parsed_table(spark, small_dir):
     second = parsing.events_from_table(spark, small_dir)
     assert first.inputFiles() == second.inputFiles()
     assert first.count() == stored_events(read_table(spark, small_dir, "log_lines"), dt.datetime(2026, 1, 1)).count()
+
+
+def test_parsed_table_follows_a_changed_source(spark, tmp_path):
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    line = H + "'Profileid: p, Ip: 1.2.3.4, Location: bigmap, shortId: AAAAAA'"  # a made-up raid line
+    first = spark.createDataFrame([("/r/s/a application.log", 1, line)], "file_path string, line_no long, line string")
+    first.toPandas().to_parquet(folder / "log_lines.parquet")
+    assert parsing.events_from_table(spark, str(folder)).count() == 1
+    more = [("/r/s/a application.log", i, line) for i in range(1, 4)]
+    spark.createDataFrame(more, "file_path string, line_no long, line string").toPandas().to_parquet(folder / "log_lines.parquet")
+    assert parsing.events_from_table(spark, str(folder)).count() == 3
+    assert parsing.line_counts(spark, str(folder)).first().line_count == 3
