@@ -125,7 +125,7 @@ def revealing_terms(entities: DataFrame, documents: DataFrame, max_bits: float =
     together = terms.groupBy("entity", "term").agg(F.count("*").alias("n"), F.countDistinct("context").alias("contexts"))
     together = materialize(together.filter(F.col("contexts") >= MIN_CONTEXTS).drop("contexts"))
     words = documents.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-    everywhere = words.join(together.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("total"))
+    everywhere = words.groupBy("term").agg(F.count("*").alias("total"))
     bits = F.greatest(F.lit(0.0), F.log2(F.col("total") / F.col("n")))
     telling = together.join(everywhere, "term").withColumn("bits", bits).filter(F.col("bits") <= max_bits)
     return (
