@@ -101,7 +101,9 @@ def _last_places(drawn: DataFrame, light: DataFrame) -> DataFrame:
     )
     nearer = later & (F.col("size") > 0) & (F.col("size") < 2 * F.col("missing"))
     nearest = F.min(F.struct(F.abs(F.col("size") - F.col("missing")), "cell", "place"))
-    extra = light.join(ends, "source_key").filter(nearer).groupBy("source_key").agg(nearest.alias("nearest"))
+    # Joined by cell, so that a large source is spread over many tasks.
+    open_cells = drawn.select("source_key", "cell").join(ends, "source_key").filter("cell >= last_cell")
+    extra = light.join(open_cells, ["source_key", "cell"]).filter(nearer).groupBy("source_key").agg(nearest.alias("nearest"))
     none = F.lit(None).cast("long")
     places = ends.filter("last_place is not null").select(
         "source_key", F.col("last_cell").alias("cell"), "last_place", none.alias("extra_place")
