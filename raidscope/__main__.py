@@ -68,6 +68,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("store")
         p.add_argument("--root", action="append", required=True, help="PATH or PATH=SOURCE")
         p.add_argument("--identity", default="path", choices=ingest.IDENTITIES)
+        if name == "poll":
+            p.add_argument("--flush", action="store_true", help="take last lines that have no line end")
     st = sub.add_parser("stream", help="streaming ingest of finished files in live roots")
     st.add_argument("store")
     st.add_argument("checkpoint")
@@ -88,7 +90,7 @@ def main(argv: list[str] | None = None) -> int:
         batch = job(spark, _roots(args.root), args.store, now, identity=args.identity)
         batch.summary.show(truncate=False)
     elif args.command == "poll":
-        batch = ingest.poll(spark, [p for p, _ in _roots(args.root)], args.store, now)
+        batch = ingest.poll(spark, [p for p, _ in _roots(args.root)], args.store, now, flush=args.flush, identity=args.identity)
         batch.summary.show(truncate=False)
     elif args.command == "stream":
         query = stream_new_files(spark, [p for p, _ in _roots(args.root)], args.store, args.checkpoint, args.interval)

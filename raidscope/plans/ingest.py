@@ -19,6 +19,7 @@ from raidscope.functions import fields as fx
 from raidscope.functions.text import file_id
 from raidscope.operators import catalog as C
 from raidscope.operators import ledger as G
+from raidscope.operators.common import local_lookup
 from raidscope.operators.raids import fill_defaults, parsed_columns
 from raidscope.schemas import LEDGER, LOG_ROOT, RAIDS
 from raidscope.sources.checkpoint import materialize
@@ -36,7 +37,7 @@ class ScanBatch:
     batch_id: int
     generation: int
     events: DataFrame
-    ledger: DataFrame
+    ledger: DataFrame | None
     report: DataFrame | None = None
     summary: DataFrame | None = None
 
@@ -70,6 +71,27 @@ def catalog_files(spark: SparkSession, roots, mount: str | None = None, identity
     return keyed.withColumn("file_id", file_id(F.col("file_key")))
 
 
+def ledger_by_identity(spark: SparkSession, ledger: DataFrame, roots, identity: str) -> DataFrame:
+    """The ledger with ids as ``identity`` makes them, so files known by path stay known.
+
+    For ``"relative"``, a path below one of the ``roots`` becomes the path below the deepest of
+    them; of copies that are then one file, the row with the most consumed lines counts.
+    """
+    if identity == "path":
+        return ledger
+    known = local_lookup(spark, [(r.rstrip("/"),) for r, _ in roots], "root string").distinct()
+    parts = F.split("file_path", "/", -1)
+    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda k: F.array_join(F.slice(parts, 1, k), "/"))
+    paths = ledger.select("file_path").distinct().filter(F.size(parts) > 1)
+    below = paths.withColumn("root", F.explode(above)).join(known, "root")
+    deepest = below.groupBy("file_path").agg(F.max_by("root", F.length("root")).alias("root"))
+    moved = ledger.join(deepest, "file_path", "left").withColumn("file_path", F.coalesce(C.relative_path(), "file_path"))
+    moved = moved.withColumn("file_id", file_id(F.col("file_path")))
+    row = F.struct(*(F.col(c) for c in LEDGER.fieldNames()))
+    furthest = F.struct(F.coalesce("processed_lines", F.lit(0)), "processed_at")
+    return moved.groupBy("file_id").agg(F.max_by(row, furthest).alias("row")).select("row.*")
+
+
 def _event_payload(line: Column) -> list[Column]:
     """Only raid lines keep a value (their parsed fields); other lines are counted only."""
     return [F.when(fx.is_raid_line(line), F.struct(*parsed_columns(line))).alias("event")]
@@ -83,6 +105,15 @@ def _read(spark, files: DataFrame, mount):
     return read.lines.join(keys, "file_path"), read.files.join(keys, "file_path")
 
 
+def _usable(stats: DataFrame, flush: bool = False) -> DataFrame:
+    """``file_id, usable`` for every file read whole: its lines, less a last one without an end.
+
+    Such a line may be half written. It is held back until it ends, or taken with ``flush``.
+    """
+    held = F.when(F.col("terminated") | F.lit(bool(flush)), F.lit(0)).otherwise(F.lit(1))
+    return stats.filter("whole").select("file_id", (F.col("line_count") - held).alias("usable"))
+
+
 def _stored(lines: DataFrame, now: dt.datetime) -> DataFrame:
     events = lines.filter(F.col("event").isNotNull()).select("file_id", "line_no", "event.*")
     return fill_defaults(events, now)
@@ -115,19 +146,27 @@ def plan_full_scan(
 ) -> ScanBatch:
     """Load every catalogued file the ledger has not recorded; known files are skipped even if grown.
 
+    A last line without a line end is left to a later poll. Files that could not be read whole
+    are not recorded, so the next scan or poll reads them.
+
     With ``rebuild=True`` the ledger starts empty and the batch opens a new
     generation, replacing all earlier events and ledger rows when committed.
     """
     roots = _roots(roots)
     files = catalog_files(spark, roots, mount, identity)
     ledger = spark.createDataFrame([], LEDGER) if rebuild else store.ledger(initial_ledger)
+    ledger = ledger_by_identity(spark, ledger, roots, identity)
     # One listing snapshot (one row per file) serves the read, the ledger and the reports.
     files = materialize(files)
     new = G.unprocessed_files(files, ledger)
     lines, stats = _read(spark, new, mount)
+    usable = _usable(stats)
+    wanted = lines.join(usable, "file_id").filter(F.col("line_no") <= F.col("usable"))
     # Computed once: the emptiness test, the write and the ledger counts all reuse it.
-    events = materialize(_stored(lines, now))
-    rows = _ledger_rows(new, stats, events, now, "line_count")
+    events = materialize(_stored(wanted, now))
+    read = new.join(usable.select("file_id", F.lit(True).alias("__whole")), "file_id", "left")
+    read = read.filter(F.col("__whole") | (F.col("size_bytes") == 0))
+    rows = _ledger_rows(read, usable, events, now, "usable")
     report_files = files.withColumn("file_path", F.col("file_key"))
     report = G.scan_report(report_files, ledger, events)
     summary = G.scan_summary(list_dirs(spark, roots, mount), report_files, ledger, events)
@@ -137,6 +176,9 @@ def plan_full_scan(
 
 
 def commit(store: EventStore, batch: ScanBatch, now: dt.datetime) -> bool:
+    """Append a planned batch; the store gives it its final id."""
+    store.refresh()
+    batch.batch_id = store.next_batch_id()
     return store.append(batch.events, batch.ledger, batch.batch_id, now, batch.generation)
 
 
@@ -164,17 +206,19 @@ def plan_poll(
     mount: str | None = None,
     flush: bool = False,
     initial_ledger: DataFrame | None = None,
+    identity: str = "path",
 ) -> ScanBatch:
     """One poll of the live roots' session folders.
 
     New files are read from line 1, grown files from their offset. Files whose
     size equals the size the ledger recorded are not read at all. Unless ``flush``
     is set, a last line without a line end is held back until it is complete; a
-    flush reads every file in scope and takes such a line as it is.
+    flush reads every file in scope and takes such a line as it is. ``identity`` must be that
+    of the scans of this store. A poll that finds nothing writes nothing.
     """
     roots = [(r, LOG_ROOT) for r in live_roots if r and str(r).strip()]
-    files = catalog_files(spark, roots, mount).filter(F.col("dir_name").isNotNull())
-    ledger = store.ledger(initial_ledger)
+    files = catalog_files(spark, roots, mount, identity).filter(F.col("dir_name").isNotNull())
+    ledger = ledger_by_identity(spark, store.ledger(initial_ledger), roots, identity)
     state = files.join(
         ledger.select("file_id", F.col("processed_lines").alias("__done"), F.col("size_bytes").alias("__seen"), F.lit(True).alias("__known")),
         "file_id",
@@ -185,13 +229,12 @@ def plan_poll(
     unchanged = F.col("__seen") == F.col("size_bytes")
     changed = materialize(state if flush else state.filter(F.col("__known").isNull() | F.col("__seen").isNull() | ~unchanged))
     lines, stats = _read(spark, changed, mount)
-    held = F.when(F.col("terminated") | F.lit(bool(flush)), F.lit(0)).otherwise(F.lit(1))
-    complete = stats.select("file_id", (F.col("line_count") - held).alias("usable"))
+    complete = _usable(stats, flush)
     plan = changed.join(complete, "file_id").select(
         "file_id", "file_key", "file_name", "size_bytes", F.coalesce("__done", F.lit(0)).alias("__done"),
         F.col("__known").isNotNull().alias("__is_known"), "usable",
     )
-    todo = plan.filter(~F.col("__is_known") | (F.col("usable") > F.col("__done")))
+    todo = materialize(plan.filter(~F.col("__is_known") | (F.col("usable") > F.col("__done"))))
     wanted = lines.join(todo.select("file_id", "__done", "usable"), "file_id").filter(
         (F.col("line_no") > F.col("__done")) & (F.col("line_no") <= F.col("usable"))
     )
@@ -199,14 +242,14 @@ def plan_poll(
     new_files = todo.filter(~F.col("__is_known"))
     inserted = _ledger_rows(new_files, complete, events, now, "usable")
     grown = todo.filter(F.col("__is_known")).select("file_id", F.col("usable").alias("line_count"), "size_bytes")
-    new_ledger = G.upsert_ledger(ledger, inserted, grown, events, now)
+    new_ledger = None if todo.isEmpty() else G.upsert_ledger(ledger, inserted, grown, events, now)
     return ScanBatch(store.next_batch_id(), store.generation(), events, new_ledger, summary=G.poll_summary(events))
 
 
-def poll(spark, live_roots, store_path: str, now: dt.datetime, mount=None, flush=False, initial_ledger=None) -> ScanBatch:
+def poll(spark, live_roots, store_path: str, now: dt.datetime, mount=None, flush=False, initial_ledger=None, identity="path") -> ScanBatch:
     """Run and commit one poll; returns the batch (its events are the rows appended)."""
     store = EventStore(spark, store_path)
-    batch = plan_poll(spark, live_roots, store, now, mount, flush, initial_ledger)
+    batch = plan_poll(spark, live_roots, store, now, mount, flush, initial_ledger, identity)
     commit(store, batch, now)
     return batch
 

@@ -2,59 +2,62 @@
 
 Layout under the store folder::
 
-    events/batch_id=N/event_date=D/part-*.parquet   events of batch N, by day
-    ledger/batch_id=N/part-*.parquet                the whole ledger after batch N
-    commits/batch_id=N/part-*.parquet               one row: N, generation, time
-
-A batch becomes visible only when its commit row exists, and it is written last:
-events first, then the ledger, then the commit. A failed batch is retried under
-the same id, and the retry's overwrite replaces whatever the failure left, so a
-reader never sees half a batch and a retry never adds duplicates. A full rebuild
-commits under a new generation; readers take only the newest generation, so old
-and new data are never mixed. One writer per store.
+    events/batch_id=N/attempt=X/event_date=D/part-*.parquet   events of batch N, by day
+    ledger/batch_id=N/attempt=X/part-*.parquet                the whole ledger after batch N
+    commits/batch_id=N/attempt=X/part-*.parquet               one row, see ``_COMMITS``
+
+Every attempt to write a batch has folders of its own, and nothing is overwritten. A batch
+becomes visible only when its commit row exists, and that is written last: events first, then
+the ledger, then the commit. What a failed attempt leaves behind is never read. If a batch is
+committed again under its id, the later commit replaces the earlier one. Streams record their
+name and micro-batch in ``source``, so a replayed micro-batch finds its own batch. A full
+rebuild commits under a new generation; readers take only the newest generation, so old and
+new data are never mixed. One job writes to a store at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from raidscope.schemas import LEDGER, LEDGER_COLUMNS, RAID_COLUMNS, RAIDS
 from raidscope.sources import fs
 
-_EVENTS_WITH_BATCH = StructType(RAIDS.fields + [StructField("batch_id", LongType())])
-_LEDGER_WITH_BATCH = StructType(LEDGER.fields + [StructField("batch_id", LongType())])
-_COMMITS = "generation long, committed_at timestamp_ntz, batch_id long"
+_EVENTS_WITH_BATCH = StructType(RAIDS.fields + [StructField("batch_id", LongType()), StructField("attempt", StringType())])
+_COMMIT_ROW = "number long, generation long, committed_at timestamp_ntz, source string, has_events boolean, has_ledger boolean"
+_COMMITS = f"{_COMMIT_ROW}, batch_id long, attempt string"
 
 
 class EventStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._commits: list[tuple[int, int]] | None = None
+        self._commits: list[Row] | None = None
 
     # -- paths -------------------------------------------------------------
     def _dir(self, kind: str) -> str:
         return f"{self.path}/{kind}"
 
-    def _batch_dir(self, kind: str, batch_id: int) -> str:
-        return f"{self._dir(kind)}/batch_id={int(batch_id)}"
+    def _attempt_dir(self, kind: str, batch_id: int, attempt: str) -> str:
+        return f"{self._dir(kind)}/batch_id={int(batch_id)}/attempt={attempt}"
 
     # -- commits -----------------------------------------------------------
-    def commits(self) -> list[tuple[int, int]]:
-        """Committed ``(batch_id, generation)`` pairs; one small row per batch.
+    def commits(self) -> list[Row]:
+        """The last commit of every batch, oldest first; one small row per batch.
 
-        Read once per store object and refreshed by its own commits (one writer per store).
+        Read once per store object and refreshed by its own commits.
         """
         if self._commits is None:
             if not fs.exists(self.spark, self._dir("commits")):
                 self._commits = []
             else:
-                rows = self.spark.read.schema(_COMMITS).parquet(self._dir("commits")).select("batch_id", "generation").collect()
-                self._commits = sorted((int(r.batch_id), int(r.generation)) for r in rows)
+                rows = self.spark.read.schema(_COMMITS).parquet(self._dir("commits")).collect()
+                last = {r.batch_id: r for r in sorted(rows, key=lambda r: r.number)}
+                self._commits = sorted(last.values(), key=lambda r: r.number)
         return list(self._commits)
 
     def refresh(self) -> None:
@@ -62,43 +65,49 @@ class EventStore:
         self._commits = None
 
     def generation(self) -> int:
-        commits = self.commits()
-        return max((g for _, g in commits), default=0)
+        return max((c.generation for c in self.commits()), default=0)
+
+    def _current(self) -> list[Row]:
+        generation = self.generation()
+        return [c for c in self.commits() if c.generation == generation]
 
     def committed_batches(self) -> list[int]:
-        commits = self.commits()
-        gen = max((g for _, g in commits), default=0)
-        return [b for b, g in commits if g == gen]
+        return [c.batch_id for c in self._current()]
 
     def next_batch_id(self) -> int:
-        """One past the newest committed batch, so a failed batch is retried under its own id."""
-        return max((b for b, _ in self.commits()), default=0) + 1
+        """One past the newest committed batch."""
+        return max((c.batch_id for c in self.commits()), default=0) + 1
+
+    def batch_of(self, source: str) -> int:
+        """The batch that ``source`` committed before, or else the next one."""
+        self.refresh()
+        return next((c.batch_id for c in self.commits() if c.source == source), self.next_batch_id())
 
     # -- readers -----------------------------------------------------------
     def events(self, with_batch: bool = False) -> DataFrame:
         """Events of committed batches of the current generation."""
-        batches = self.committed_batches()
-        if not batches or not fs.exists(self.spark, self._dir("events")):
+        written = [c for c in self._current() if c.has_events]
+        if not written:
             df = self.spark.createDataFrame([], _EVENTS_WITH_BATCH)
         else:
             df = self.spark.read.schema(_EVENTS_WITH_BATCH).parquet(self._dir("events"))
-            df = df.filter(F.col("batch_id").isin(batches))
+            df = df.filter(F.col("batch_id").isin([c.batch_id for c in written]) & F.col("attempt").isin([c.attempt for c in written]))
         cols = RAID_COLUMNS + (["batch_id"] if with_batch else [])
         return df.select(*cols)
 
     def ledger(self, initial: DataFrame | None = None) -> DataFrame:
         """The newest committed ledger snapshot; ``initial`` (or empty) before any."""
-        for batch in sorted(self.committed_batches(), reverse=True):
-            if fs.exists(self.spark, self._batch_dir("ledger", batch)):
-                snapshot = self.spark.read.schema(LEDGER).parquet(self._batch_dir("ledger", batch))
-                return snapshot.select(*LEDGER_COLUMNS)
+        for commit in reversed(self._current()):
+            if commit.has_ledger:
+                path = self._attempt_dir("ledger", commit.batch_id, commit.attempt)
+                return self.spark.read.schema(LEDGER).parquet(path).select(*LEDGER_COLUMNS)
         if initial is not None and self.generation() == 0:
             return initial.select(*LEDGER_COLUMNS)
         return self.spark.createDataFrame([], LEDGER)
 
     # -- writers -----------------------------------------------------------
-    def write_events(self, events: DataFrame, batch_id: int) -> bool:
-        """Write (or rewrite) one batch of events; an empty batch writes no files."""
+    def write_events(self, events: DataFrame, batch_id: int, attempt: str | None = None) -> bool:
+        """Write one attempt at a batch of events; an empty batch writes no files."""
         if events.isEmpty():
             return False
         # Rebalancing on the day lets AQE split a hot day and merge quiet ones, so
@@ -107,20 +116,11 @@ class EventStore:
             events.select(*RAID_COLUMNS)
             .hint("rebalance", "event_date")
             .sortWithinPartitions("event_date")
-            .write.mode("overwrite")
-            .partitionBy("event_date")
-            .parquet(self._batch_dir("events", batch_id))
+            .write.partitionBy("event_date")
+            .parquet(self._attempt_dir("events", batch_id, attempt or uuid.uuid4().hex))
         )
         return True
 
-    def write_ledger(self, ledger: DataFrame, batch_id: int) -> None:
-        ledger.select(*LEDGER_COLUMNS).hint("rebalance").write.mode("overwrite").parquet(self._batch_dir("ledger", batch_id))
-
-    def commit(self, batch_id: int, generation: int, now: dt.datetime) -> None:
-        row = self.spark.createDataFrame([(int(generation), now)], "generation long, committed_at timestamp_ntz")
-        row.coalesce(1).write.mode("overwrite").parquet(self._batch_dir("commits", batch_id))
-        self._commits = None
-
     def append(
         self,
         events: DataFrame,
@@ -128,16 +128,25 @@ class EventStore:
         batch_id: int,
         now: dt.datetime,
         generation: int | None = None,
+        source: str | None = None,
     ) -> bool:
         """Events, then the ledger snapshot, then the commit: the batch appears at once.
 
-        A batch with no events and no ledger snapshot writes nothing at all.
+        A batch with no events and no ledger snapshot writes nothing at all, unless it
+        replaces an earlier commit of the same batch.
         """
-        gen = self.generation() if generation is None else generation
-        wrote = self.write_events(events, batch_id)
+        self.refresh()
+        attempt = uuid.uuid4().hex
+        wrote = self.write_events(events, batch_id, attempt)
         if ledger is not None:
-            self.write_ledger(ledger, batch_id)
-        elif not wrote:
+            snapshot = ledger.select(*LEDGER_COLUMNS).hint("rebalance")
+            snapshot.write.parquet(self._attempt_dir("ledger", batch_id, attempt))
+        elif not wrote and batch_id not in [c.batch_id for c in self.commits()]:
             return False
-        self.commit(batch_id, gen, now)
+        number = max((c.number for c in self.commits()), default=0) + 1
+        opened = self.generation() if generation is None else int(generation)
+        row = (number, opened, now, source, wrote, ledger is not None)
+        commit = self.spark.createDataFrame([row], _COMMIT_ROW).coalesce(1)
+        commit.write.parquet(self._attempt_dir("commits", batch_id, attempt))
+        self.refresh()
         return True
