@@ -87,10 +87,14 @@ def storage_roots(dirs: DataFrame) -> DataFrame:
     """Pair each live root with its archive root: the storage root inside it or beside it."""
     live = dirs.filter(F.col("source") == LOG_ROOT).select(F.col("root").alias("live_root")).distinct()
     storage = dirs.filter(F.col("source") == LOG_STORAGE).select(F.col("root").alias("storage_root")).distinct()
-    inside = live.join(storage, _parent("storage_root") == F.col("live_root"))
-    beside = live.join(storage, _parent("storage_root") == _parent("live_root"))
-    pairs = inside.unionByName(beside)
-    return pairs.groupBy("live_root").agg(F.min("storage_root").alias("storage_root"))
+    # A storage root lies inside every folder above it.
+    parts = F.split("storage_root", "/", -1)
+    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda k: F.array_join(F.slice(parts, 1, k), "/"))
+    inside = storage.filter(F.size(parts) > 1).select("storage_root", F.explode(above).alias("live_root"))
+    inside = inside.join(live, "live_root").groupBy("live_root").agg(F.min("storage_root").alias("storage_root"))
+    siblings = storage.groupBy(_parent("storage_root").alias("parent")).agg(F.min("storage_root").alias("storage_root"))
+    beside = live.withColumn("parent", _parent("live_root")).join(siblings, "parent").select("live_root", "storage_root")
+    return inside.unionByName(beside).groupBy("live_root").agg(F.min("storage_root").alias("storage_root"))
 
 
 def archive_targets(plan: DataFrame, dirs: DataFrame, now: dt.datetime) -> DataFrame:

@@ -6,6 +6,7 @@ contents are always read by Spark tasks.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import defaultdict
 from collections.abc import Iterable
@@ -104,17 +105,27 @@ def glob_escape(path: str) -> str:
     return "".join("\\" + ch if ch in _GLOB_CHARS else ch for ch in path)
 
 
-def version(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(latest modification time in ms, total bytes) of a file, or of the files in a folder."""
+def is_dir(spark: SparkSession, path: str) -> bool:
+    if _is_local(spark, path):
+        return os.path.isdir(plain_path(path))
+    jp = _jpath(spark, path)
+    fs = _fs(spark, jp)
+    return bool(fs.exists(jp) and fs.getFileStatus(jp).isDirectory())
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of all files at or below ``path``."""
+    found = []
     if _is_local(spark, path):
         target = plain_path(path)
-        if os.path.isfile(target):
-            st = os.stat(target)
-            return int(st.st_mtime * 1000), int(st.st_size)
+        below = [os.path.join(d, name) for d, _, names in os.walk(target) for name in names]
+        for file in below if os.path.isdir(target) else [target]:
+            st = os.stat(file)
+            found.append((file, st.st_size, st.st_mtime_ns))
     else:
         jp = _jpath(spark, path)
-        st = _fs(spark, jp).getFileStatus(jp)
-        if not st.isDirectory():
-            return int(st.getModificationTime()), int(st.getLen())
-    files = [s for s in list_dir(spark, path) if not s.is_dir]
-    return max((s.modified_ms for s in files), default=0), sum(s.size for s in files)
+        files = _fs(spark, jp).listFiles(jp, True)
+        while files.hasNext():
+            st = files.next()
+            found.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return hashlib.md5(repr(sorted(found)).encode()).hexdigest()

@@ -25,7 +25,10 @@ from raidscope.sources import fs
 
 
 def line_stream(spark: SparkSession, folder: str, name: str = "log_lines") -> DataFrame:
-    """Collected lines as a stream: the ``<name>.parquet`` files landing in ``folder``."""
+    """Collected lines as a stream: the file ``<name>.parquet`` in ``folder``, or all files below it."""
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    if fs.is_dir(spark, table):
+        return spark.readStream.schema(LINES).option("recursiveFileLookup", "true").parquet(table)
     return spark.readStream.schema(LINES).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
