@@ -105,13 +105,13 @@ def test_presets(spark):
 def test_latest_summary_card_and_timeline(spark):
     t = dt.datetime(2025, 11, 17, 14, 36, 26, 414000)
     ev = spark.createDataFrame(
-        [("a", 1, t, "74.119.145.115", "bigmap", "NXPTFC", "03", "DE-FRM", NOW, False, t.date()),
+        [("a", 1, t, "203.0.113.45", "bigmap", "QRAID7", "03", "DE-FRM", NOW, False, t.date()),
          ("b", 7, t - dt.timedelta(hours=1), "1.1.1.1", "", "", "", "", NOW, False, t.date())], RAIDS)
     aliases, cc = default_map_aliases(spark), countries(spark)
     assert RP.raid_summary(ev, aliases, cc).first().summary == (
-        "Last raid (NXPTFC) on Customs at 2025-11-17 14:36 played on Germany, FRM (74.119.145.115)")
+        "Last raid (QRAID7) on Customs at 2025-11-17 14:36 played on Germany, FRM (203.0.113.45)")
     card = RP.raid_card(ev, aliases, cc).first()
-    assert (card.map_name, card.details, card.played_at) == ("Customs", "Germany, FRM • 74.119.145.115", "2025-11-17 14:36")
+    assert (card.map_name, card.details, card.played_at) == ("Customs", "Germany, FRM • 203.0.113.45", "2025-11-17 14:36")
     timeline = RP.recent_raids(ev, aliases, cc, n="bad").collect()
     assert [r.position for r in timeline] == [1, 2] and timeline[1].country_name == "Unknown"
 

@@ -10,8 +10,8 @@ from tests.helpers import H, T, lines_frame, ts
 # Raid-line parser cases: (line, (event_ts, ip, map_raw, raid_id, dc_name, dc_code)) or None
 # when the line is not a raid line. Profile ids, addresses and server ids are made up.
 PARSER_CASES = [
-    (H + "'Profileid: p, Ip: 74.119.145.115, Port: 17007, Location: bigmap, Sid: DE-FRM03G002_x, shortId: NXPTFC'",
-     (T, "74.119.145.115", "bigmap", "NXPTFC", "DE-FRM", "03")),
+    (H + "'Profileid: p, Ip: 203.0.113.45, Port: 17007, Location: bigmap, Sid: DE-FRM03G002_x, shortId: QRAID7'",
+     (T, "203.0.113.45", "bigmap", "QRAID7", "DE-FRM", "03")),
     (H + "Profileid: p, ip: 1.1.1.1", None),
     (H + "Ip: 1.1.1.1, Location: bigmap", None),
     (f"{T}|v|Profileid: p, Ip: 1.1.1.1", None),
