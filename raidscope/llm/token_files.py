@@ -10,10 +10,13 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,13 +27,15 @@ from raidscope.sources.tables import read_table
 
 END_ID = 1
 SEGMENT_TOKENS = 1 << 20
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 500_000
+_MARK = "\x01"
 
 
-class WordTokens(dict):
-    """Ids of text pieces between white space, as bytes of uint32. Forgets all when full.
+class WordTokens:
+    """Ids of texts, with the ids of known pieces between white space remembered.
 
-    Suits tokenizers that drop white space and never join what it separates.
+    Suits tokenizers that drop white space and never join what it separates. Pieces that are
+    not met again before ``_KNOWN_WORDS`` others are forgotten, so memory stays bounded.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -38,19 +43,53 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _encode_new(self, pieces: list[str]) -> None:
+        """Encodes pieces in short lines, as each call has a price; a mark stands between them."""
+        mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        lines = [pieces[i : i + 32] for i in range(0, len(pieces), 32)]
+        joined = [f" {_MARK} ".join(line) for line in lines]
+        for line, found in zip(lines, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == mark[0]), len(ids)) if len(mark) == 1 else []
+            if len(ends) == len(line):
+                own = [ids[begin:end] for begin, end in zip([0, *(ends[:-1] + 1)], ends)]
+            else:  # A piece holds the mark itself.
+                alone = self.tokenizer.encode_batch_fast(line, add_special_tokens=False)
+                own = [np.array(x.ids, "<u4") for x in alone]
+            self.recent.update(zip(line, (x.tobytes() for x in own)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        new = list({p for own in pieces for p in own if p not in self})
-        if len(self) + len(new) > _KNOWN_WORDS:
-            self.clear()
-            new = list({p for own in pieces for p in own})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[piece] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join([self[p] for p in own]), "<u4") for own in pieces]
-
-
-def _parts(column: list[str], characters: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
+        spaced = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ") for t in texts]
+        pieces = pc.split_pattern(pa.array(spaced, pa.large_string()), " ")
+        coded = pieces.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.recent) > _KNOWN_WORDS:
+            self.recent, self.older = {}, self.recent
+        unseen = [p for p in distinct if p not in self.recent]
+        self.recent.update((p, self.older[p]) for p in unseen if p in self.older)
+        self._encode_new([p for p in unseen if p not in self.older])
+
+        found = [self.recent[p] for p in distinct]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        lengths = np.array([len(x) // 4 for x in found], np.int64)
+        begins = lengths.cumsum() - lengths
+        order = coded.indices.to_numpy()
+        sizes = lengths[order]
+        ends = np.append(0, sizes.cumsum())
+        every = ids[np.arange(ends[-1]) + np.repeat(begins[order] - ends[:-1], sizes)]
+        return np.split(every, ends[pieces.offsets.to_numpy()[1:-1]])
+
+
+@cache
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """One for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokens(tokenizer_json)
+
+
+def _parts(column: list[str], characters: int = 1 << 22) -> Iterator[tuple[int, list[str]]]:
     begin = size = 0
     for i, text in enumerate(column):
         size += len(text)
@@ -72,7 +111,7 @@ def write_tokens(
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = WordTokens(shared.value)
+        tokens = word_tokens(shared.value)
         part, segment = TaskContext.get().partitionId(), 0
         doc_ids: list = []
         held: list[np.ndarray] = []

@@ -65,6 +65,16 @@ def test_token_files_equal_direct_encoding(spark, data_root, tmp_path, tokenizer
     assert found == expected
 
 
+def test_remembered_words_change_no_ids(tokenizer_json, monkeypatch):
+    monkeypatch.setattr(token_files, "_KNOWN_WORDS", 3)
+    tokens = token_files.WordTokens(tokenizer_json)
+    texts = ["don't stop\x01 now", "a \x01 b", "", " \n\t", "now\u3000then\x0bstop <|endoftext|>x", "e\u0301 \u0301 a", "42 a b now"]
+    for own in (texts, texts[::-1], texts[:1], texts):
+        alone = [tokens.tokenizer.encode(t, add_special_tokens=False).ids for t in own]
+        assert [x.tolist() for x in tokens.encode(own)] == alone
+    assert len(tokens.recent) < 30
+
+
 def test_main_text_of_pages():
     # Made-up pages, one with an article element and one without.
     marked = (
