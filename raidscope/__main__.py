@@ -4,7 +4,7 @@
     python -m raidscope scan  /data/store --root "/mnt/fleet/pc-01/Game Logs=Log Root" --root ...
     python -m raidscope poll  /data/store --root "/mnt/fleet/pc-01/Game Logs"
     python -m raidscope stream /data/store /data/stream-checkpoint --root "/mnt/fleet/pc-01/Game Logs"
-    python -m raidscope store-report map_distribution /data/store
+    python -m raidscope store-report map_distribution /data/store --days 30
 
 Spark settings come from the environment (spark-submit, spark-defaults.conf);
 ``spark.checkpoint.dir`` must name a folder every executor can reach.
@@ -20,6 +20,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from raidscope.dimensions import default_map_aliases
+from raidscope.operators import filters as FL
 from raidscope.operators import reports as RP
 from raidscope.plans import catalog, ingest, ledger, parsing, reports
 from raidscope.schemas import LOG_ROOT
@@ -39,6 +40,14 @@ def _table_jobs() -> dict:
 
 
 TABLE_JOBS = _table_jobs()
+STORE_REPORTS = [
+    "map_distribution",
+    "server_distribution",
+    "country_distribution",
+    "daily_raid_counts",
+    "latest_raid",
+    "time_span",
+]
 
 
 def _emit(df: DataFrame, out: str | None) -> None:
@@ -75,10 +84,13 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("checkpoint")
     st.add_argument("--root", action="append", required=True)
     st.add_argument("--interval", default="300")
-    sr = sub.add_parser("store-report", help="map or server report over a store")
-    sr.add_argument("name", choices=["map_distribution", "server_distribution", "latest_raid", "time_span"])
+    sr = sub.add_parser("store-report", help="a report over a store, for all days or some")
+    sr.add_argument("name", choices=STORE_REPORTS)
     sr.add_argument("store")
     sr.add_argument("--countries", help="folder holding country_codes.parquet")
+    sr.add_argument("--start", type=dt.date.fromisoformat, help="first day, such as 2025-11-01")
+    sr.add_argument("--end", type=dt.date.fromisoformat, help="last day, included")
+    sr.add_argument("--days", default="All", help="only the last N days, or All")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"raidscope-{args.command}").getOrCreate()
@@ -99,14 +111,18 @@ def main(argv: list[str] | None = None) -> int:
             return 0
         query.awaitTermination()
     elif args.command == "store-report":
-        events = EventStore(spark, args.store).events()
+        events = FL.filter_date_range(EventStore(spark, args.store).events(), args.start, args.end)
+        events = FL.filter_last_days(events, args.days, now)
         if args.name == "map_distribution":
             _emit(RP.map_distribution(events, default_map_aliases(spark)), None)
-        elif args.name == "server_distribution":
+        elif args.name in ("server_distribution", "country_distribution"):
             if not args.countries:
-                parser.error("--countries is required for the server report")
+                parser.error("--countries is required for the server and country reports")
             countries = spark.read.parquet(f"{args.countries.rstrip('/')}/country_codes.parquet")
-            _emit(RP.server_distribution(events, countries), None)
+            servers = RP.server_distribution(events, countries)
+            _emit(servers if args.name == "server_distribution" else RP.country_distribution(servers), None)
+        elif args.name == "daily_raid_counts":
+            _emit(RP.daily_raid_counts(events), None)
         elif args.name == "latest_raid":
             _emit(RP.latest_raid(events), None)
         else:

@@ -58,7 +58,7 @@ def field_value(line: Column, marker: str, stop: str) -> Column:
     """
     start = F.instr(line, PROFILE_MARKER)
     pos = F.call_function("locate", F.lit(marker), line, start)
-    after = line.substr(pos + len(marker), F.lit(1 << 30))
+    after = line.substr(pos + len(marker), F.length(line))
     return F.when((start > 0) & (pos > 0), trim_unicode(F.substring_index(after, stop, 1)))
 
 

@@ -22,7 +22,7 @@ def trim_unicode(c: Column) -> Column:
 
 def strip_bom(c: Column) -> Column:
     """Remove one leading U+FEFF byte-order mark."""
-    return F.when(c.startswith("\ufeff"), c.substr(F.lit(2), F.lit(1 << 30))).otherwise(c)
+    return F.when(c.startswith("\ufeff"), c.substr(F.lit(2), F.length(c))).otherwise(c)
 
 
 def file_id(path: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Shared plan helpers: size-checked broadcasts, shares and null-safe joins."""
+"""Shared plan helpers: lookups held here, shares and null-safe joins."""
 
 from __future__ import annotations
 
@@ -9,38 +9,10 @@ from pyspark.sql import functions as F
 
 from raidscope.functions.labels import pct_label, share_pct
 
-# Largest lookup frame that is shipped to every task as a broadcast.
+# Largest lookup held here that is shipped to every task as a broadcast.
 MAX_BROADCAST_ROWS = 100_000
 
 
-# Verdicts of earlier counts, keyed by plan and input files: a lookup that is read
-# again unchanged is not counted again.
-_SMALL: dict[tuple, bool] = {}
-
-
-def _plan_key(df: DataFrame, max_rows: int) -> tuple | None:
-    try:
-        files = tuple(sorted(df.inputFiles()))
-        return (df._jdf.queryExecution().analyzed().semanticHash(), files, max_rows)
-    except Exception:
-        return None
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting that it has at most ``max_rows`` rows.
-
-    Larger frames are returned unchanged, so the planner (and AQE at run time)
-    chooses a shuffle join instead.
-    """
-    key = _plan_key(df, max_rows)
-    small = _SMALL.get(key) if key is not None else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key is not None:
-            _SMALL[key] = small
-    return F.broadcast(df) if small else df
-
-
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 

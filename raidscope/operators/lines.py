@@ -35,16 +35,12 @@ def file_offsets(ledger: DataFrame) -> DataFrame:
 def lines_after_offset(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Lines whose number exceeds their file's consumed count (0 for unknown files).
 
-    Joins per-file offsets, not per-line rows: files are first reduced to one row
-    each, matched to the ledger, and the small result is joined back.
+    Consumed lines are dropped before copies are removed, so only new lines are shuffled for
+    that. The offsets have one row per file.
     """
-    distinct = dedupe_lines(lines)
-    files = distinct.select("file_path").distinct().withColumn("file_id", file_id(F.col("file_path")))
+    files = lines.select("file_path").distinct().withColumn("file_id", file_id(F.col("file_path")))
     offsets = files.join(file_offsets(ledger), "file_id", "left").select(
         "file_path", F.coalesce("processed_lines", F.lit(0)).alias("__offset")
     )
-    return (
-        distinct.join(offsets, "file_path")
-        .filter(F.col("line_no") > F.col("__offset"))
-        .select("file_path", "line_no", "line")
-    )
+    unread = lines.join(offsets, "file_path").filter(F.col("line_no") > F.col("__offset"))
+    return dedupe_lines(unread.select("file_path", "line_no", "line"))

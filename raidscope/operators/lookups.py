@@ -1,7 +1,8 @@
 """Map display names and data-center countries, as joins to small lookup tables.
 
 Both lookups ignore case. They are applied after aggregation wherever a report
-allows it, so the join sees one row per distinct value, not one per event.
+allows it, so the join sees one row per distinct value, not one per event. Spark broadcasts
+a lookup if its size allows.
 """
 
 from __future__ import annotations
@@ -11,14 +12,11 @@ from pyspark.sql import functions as F
 
 from raidscope.functions.location import UNKNOWN, city_code, country_code
 from raidscope.functions.text import trim_unicode
-from raidscope.operators.common import bounded_broadcast
 
 
 def with_map_name(df: DataFrame, aliases: DataFrame, raw_col: str = "map_raw") -> DataFrame:
     """Add ``map_name``: ``Unknown`` for blank, the alias on a case-insensitive hit, else the raw value."""
-    lookup = bounded_broadcast(
-        aliases.select(F.lower("map_raw").alias("__alias_key"), F.col("map_name").alias("__alias_name"))
-    )
+    lookup = aliases.select(F.lower("map_raw").alias("__alias_key"), F.col("map_name").alias("__alias_name"))
     joined = df.join(lookup, F.lower(df[raw_col]) == lookup["__alias_key"], "left")
     raw = F.col(raw_col)
     name = (
@@ -49,9 +47,7 @@ def with_location(df: DataFrame, dc_col: str = "dc_name") -> DataFrame:
 
 def with_country_name(df: DataFrame, countries: DataFrame, code_col: str = "country_code") -> DataFrame:
     """Add ``country_name``: ``Unknown`` for blank or unknown codes, the name on a hit, else the code."""
-    lookup = bounded_broadcast(
-        countries.select(F.upper("country_code").alias("__cc_key"), F.col("country_name").alias("__cc_name"))
-    )
+    lookup = countries.select(F.upper("country_code").alias("__cc_key"), F.col("country_name").alias("__cc_name"))
     joined = df.join(lookup, F.upper(df[code_col]) == lookup["__cc_key"], "left")
     code = F.col(code_col)
     name = (

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from raidscope.operators import lines as L
 from raidscope.operators import raids as R
@@ -22,22 +24,28 @@ REPORT_NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
 _PARSED: dict[tuple, str] = {}
 
 
-def parsed_from_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed raid events of the collected ``log_lines`` table, absent fields null.
+def _parsed_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The parsed ``log_lines`` table with its partition column ``event_day``.
 
     The lines are parsed once per session and table version into a Parquet table
     in the shared checkpoint folder, and every job reads that table, as reports
     over the event store do. A changed table (new modification time or size) is
-    parsed again.
+    parsed again. Events without a time have a partition of their own.
     """
     source = table_path(base_dir, "log_lines")
     key = (spark.sparkContext.applicationId, source, fs.version(spark, source))
     parsed = _PARSED.get(key)
     if parsed is None or not fs.exists(spark, parsed):
         parsed = f"{work_folder(spark, 'parsed-raids')}/raids"
-        R.parse_raids(read_table(spark, base_dir, "log_lines")).write.parquet(parsed)
+        raids = R.parse_raids(read_table(spark, base_dir, "log_lines")).withColumn("event_day", F.to_date("event_ts"))
+        raids.hint("rebalance", "event_day").write.partitionBy("event_day").parquet(parsed)
         _PARSED[key] = parsed
-    return spark.read.schema(PARSED_RAIDS).parquet(parsed)
+    return spark.read.schema(StructType([*PARSED_RAIDS.fields, StructField("event_day", DateType())])).parquet(parsed)
+
+
+def parsed_from_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed raid events of the collected ``log_lines`` table, absent fields null."""
+    return _parsed_by_day(spark, base_dir).drop("event_day")
 
 
 _COUNTED: dict[tuple, str] = {}
@@ -61,7 +69,7 @@ def counts_from_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def events_from_table(spark: SparkSession, base_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
     """Stored events of the collected ``log_lines`` table (the parsed table in stored form)."""
-    return R.fill_defaults(parsed_from_table(spark, base_dir), now)
+    return R.fill_defaults(_parsed_by_day(spark, base_dir), now)
 
 
 def dedupe_delivered_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def logical_path(col: F.Column, mount: str | None) -> F.Column:
     if not mount:
         return plain
     prefix = mount.rstrip("/")
-    return F.when(plain.startswith(prefix + "/"), plain.substr(len(prefix) + 1, 1 << 30)).otherwise(plain)
+    return F.when(plain.startswith(prefix + "/"), plain.substr(F.lit(len(prefix) + 1), F.length(plain))).otherwise(plain)
 
 
 def discover_files(spark: SparkSession, roots: Iterable[tuple[str, str]], mount: str | None = None) -> DataFrame:

@@ -22,3 +22,14 @@ def test_scan_and_poll_commands(spark, tmp_path):
     assert main(["poll", store, "--root", root]) == 0
     events = EventStore(spark, store).events().collect()
     assert [r.raid_id for r in events] == ["R1"] and events[0].event_ts == dt.datetime(2025, 11, 17, 10, 0)
+
+
+def test_store_report_takes_days(spark, tmp_path, capfd):
+    tree = Tree(tmp_path / "tree")
+    tree.write(A, "\n".join([raid("2025-11-17", "R1"), raid("2025-11-18", "R2"), raid("2025-11-20", "R3")]) + "\n")
+    store = str(tmp_path / "store")
+    assert main(["scan", store, "--root", str(tmp_path / "tree") + ROOT]) == 0
+    capfd.readouterr()
+    assert main(["store-report", "daily_raid_counts", store, "--start", "2025-11-18", "--end", "2025-11-19"]) == 0
+    shown = capfd.readouterr().out
+    assert "2025-11-18" in shown and "2025-11-17" not in shown and "2025-11-20" not in shown

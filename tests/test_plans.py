@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from raidscope.operators import reports as RP
 from raidscope.plans import catalog, ledger, parsing, reports
 from raidscope.sources.store import EventStore
+from raidscope.operators.lines import lines_after_offset
 from raidscope.operators.raids import stored_events
 from raidscope.operators.filters import filter_date_range
 from raidscope.sources.tables import read_table
@@ -76,3 +77,23 @@ def test_parsed_table_follows_a_changed_source(spark, tmp_path):
     spark.createDataFrame(more, "file_path string, line_no long, line string").toPandas().to_parquet(folder / "log_lines.parquet")
     assert parsing.events_from_table(spark, str(folder)).count() == 3
     assert parsing.line_counts(spark, str(folder)).first().line_count == 3
+
+
+DATED_JOBS = [
+    reports.raids_in_date_range, reports.raids_last_days, reports.raids_by_preset,
+    reports.map_distribution_last_days, reports.server_distribution_date_range,
+]
+
+
+@pytest.mark.parametrize("job", DATED_JOBS, ids=[j.__name__ for j in DATED_JOBS])
+def test_date_filters_prune_the_parsed_table(spark, small_dir, job):
+    scans = [line for line in plan_text(job(spark, small_dir)).splitlines() if "FileScan" in line and "event_day" in line]
+    assert scans and all("PartitionFilters: [(coalesce(event_day" in line for line in scans)
+
+
+def test_only_unread_lines_lose_their_copies(spark):
+    lines = spark.createDataFrame(
+        [("/r/a", 1, "x"), ("/r/a", 2, "y"), ("/r/a", 2, "y"), ("/r/b", 1, "z")], "file_path string, line_no long, line string"
+    )
+    known = spark.sql("SELECT md5('/r/a') AS file_id, 1L AS processed_lines")
+    assert sorted(map(tuple, lines_after_offset(lines, known).collect())) == [("/r/a", 2, "y"), ("/r/b", 1, "z")]
