@@ -164,11 +164,18 @@ def place_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """The mix: a row of ``documents`` for every copy taken, each shard shuffled within itself."""
+    """The mix: a row of ``documents`` for every copy taken, each shard shuffled within itself.
+
+    Partitions follow each other in order of shard and random place. Places are spread evenly, so
+    ``spark.sql.shuffle.partitions`` alone sets how much a partition holds.
+    """
     copies = place_documents(documents, shards).select("row", F.posexplode("shards").alias("copy", "shard"))
-    order = F.xxhash64(F.lit("order"), "copy", "row.doc_id", "row.text").alias("order")
-    mixed = copies.select("row", "shard", order).repartition("shard", F.pmod("order", F.lit(16)))
-    return mixed.sortWithinPartitions("shard", "order").select("row.*")
+    random = F.xxhash64(F.lit("order"), "copy", "row.doc_id", "row.text")
+    order = F.col("shard") + F.shiftrightunsigned(random, 11) / F.lit(2.0**53)
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mixed = copies.select("row", order.alias("order"))
+    mixed = mixed.repartitionById(parts, F.floor(F.col("order") * parts / shards).cast("int"))
+    return mixed.sortWithinPartitions("order").select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

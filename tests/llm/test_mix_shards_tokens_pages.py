@@ -92,3 +92,10 @@ def test_main_text_of_pages():
     assert second == (
         "This is a paragraph with a good number of words in it.\n\nAnd here is a second one that says a little more."
     )
+
+
+def test_mix_spreads_evenly_over_partitions(spark):
+    documents = spark.range(4000).selectExpr("id doc_id", "'a' source", "concat('word ', id) text")
+    parts = mixing.mix_documents(documents, shards=3).rdd.glom().map(len).collect()
+    assert sum(parts) == 4000 and len(parts) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(parts) < 2 * 4000 / len(parts)
