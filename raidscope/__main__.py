@@ -5,6 +5,7 @@
     python -m raidscope poll  /data/store --root "/mnt/fleet/pc-01/Game Logs"
     python -m raidscope stream /data/store /data/stream-checkpoint --root "/mnt/fleet/pc-01/Game Logs"
     python -m raidscope store-report map_distribution /data/store --days 30
+    python -m raidscope merge /data/store
 
 Spark settings come from the environment (spark-submit, spark-defaults.conf);
 ``spark.checkpoint.dir`` must name a folder every executor can reach.
@@ -91,6 +92,8 @@ def main(argv: list[str] | None = None) -> int:
     sr.add_argument("--start", type=dt.date.fromisoformat, help="first day, such as 2025-11-01")
     sr.add_argument("--end", type=dt.date.fromisoformat, help="last day, included")
     sr.add_argument("--days", default="All", help="only the last N days, or All")
+    mg = sub.add_parser("merge", help="merge a store's batches and list the folders that this replaces")
+    mg.add_argument("store")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"raidscope-{args.command}").getOrCreate()
@@ -110,6 +113,10 @@ def main(argv: list[str] | None = None) -> int:
             print("streaming is disabled by the interval", file=sys.stderr)
             return 0
         query.awaitTermination()
+    elif args.command == "merge":
+        store = EventStore(spark, args.store)
+        store.merge_batches(now)
+        print(*store.replaced_folders(), sep="\n")
     elif args.command == "store-report":
         events = FL.filter_date_range(EventStore(spark, args.store).events(), args.start, args.end)
         events = FL.filter_last_days(events, args.days, now)
