@@ -22,11 +22,11 @@ CELLS = 1024  # finest parts of a source, and blocks of the whole mix
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    """Every row with its source's key, its size in words, and its random place and cell."""
+def _keyed(documents: DataFrame, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` of every row, its source's key, its size in words, and its random place and cell."""
     place = F.xxhash64(F.lit("mix"), "doc_id", "text")
     return documents.select(
-        F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"),
+        F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         place.alias("place"),
@@ -148,14 +148,14 @@ def _draws(keyed: DataFrame, shards: int) -> DataFrame:
     return materialize(drawn.join(dealt, ["source_key", "block"], "left").select(*columns))
 
 
-def place_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
+def place_documents(documents: DataFrame, shards: int = SHARDS, keep: list[str] | None = None) -> DataFrame:
     """``row, size, source_size, target, shards``: the shards that get a copy of each document.
 
-    ``row`` holds the document's columns. Null texts have size 0. Repeated rows are taken
+    ``row`` holds the columns ``keep`` of the document, or all; only they are shuffled. Null texts have size 0. Repeated rows are taken
     equally often. The words taken from a source differ from its target by less than a document,
     if rows do not repeat.
     """
-    keyed = _keyed(documents)
+    keyed = _keyed(documents, keep or documents.columns)
     found = keyed.join(_draws(keyed, shards), ["source_key", "cell"])
     drawn = (F.col("place") <= F.col("last_place")) | (F.col("place") == F.col("extra_place"))
     copies = F.col("whole") + F.coalesce(drawn.cast("int"), F.lit(0))
@@ -182,4 +182,4 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every collected document the mix takes, repeats counted."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     taken = (F.col("size") * F.size("shards")).alias("taken")
-    return place_documents(documents).select("row.doc_id", "size", "source_size", "target", taken, "shards")
+    return place_documents(documents, keep=["doc_id"]).select("row.doc_id", "size", "source_size", "target", taken, "shards")
