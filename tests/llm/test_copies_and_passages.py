@@ -14,6 +14,18 @@ def shingles(text):
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))}
 
 
+def least_of_class(texts):
+    """The first text of each text's class, by comparing all pairs."""
+    root = list(range(len(texts)))
+    sets = [shingles(t) for t in texts]
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    return root
+
+
 def test_classes_equal_brute_force(spark):
     rng = random.Random(5)
     texts = []
@@ -26,13 +38,7 @@ def test_classes_equal_brute_force(spark):
                 changed[rng.randrange(120)] = words(rng, 1)[0]
             texts.append(" ".join(changed))
     rng.shuffle(texts)
-    root = list(range(len(texts)))
-    sets = [shingles(t) for t in texts]
-    for i in range(len(texts)):
-        for j in range(i):
-            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and root[i] != root[j]:
-                low, high = sorted((root[i], root[j]))
-                root = [low if r == high else r for r in root]
+    root = least_of_class(texts)
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents).collect()}
     assert found == dict(enumerate(root))
@@ -40,6 +46,26 @@ def test_classes_equal_brute_force(spark):
     assert sorted(kept) == sorted(set(root))
 
 
+def test_partners_are_found_among_many_texts_of_one_template(spark):
+    rng = random.Random(8)
+    template, texts = words(rng, 200), []
+    for _ in range(300):
+        places = rng.sample(range(5, 195, 6), 6)
+        shared = list(template)
+        for place in places[:2]:
+            shared[place] = words(rng, 1)[0]
+        for own in (places[2:4], places[4:]):
+            text = list(shared)
+            for place in own:
+                text[place] = words(rng, 1)[0]
+            texts.append(" ".join(text))
+    root = least_of_class(texts)
+    assert len(set(root)) > 200
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents).collect()}
+    assert found == dict(enumerate(root))
+
+
 def test_similar_texts_have_similar_signatures():
     rng = random.Random(2)
     base = words(rng, 400)
