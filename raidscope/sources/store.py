@@ -105,6 +105,22 @@ class EventStore:
             return initial.select(*LEDGER_COLUMNS)
         return self.spark.createDataFrame([], LEDGER)
 
+    def ledger_before(self, source: str) -> DataFrame:
+        """The ledger as it was before ``source`` first committed; the newest if it has not."""
+        self.refresh()
+        generation = self.generation()
+        if not self.commits():
+            return self.ledger()
+        # Replaced commits count too: their ledgers tell what was known at the time.
+        rows = self.spark.read.schema(_COMMITS).parquet(self._dir("commits")).collect()
+        first = min((r.number for r in rows if r.source == source), default=None)
+        earlier = [r for r in rows if r.has_ledger and r.generation == generation and (first is None or r.number < first)]
+        if not earlier:
+            return self.spark.createDataFrame([], LEDGER)
+        last = max(earlier, key=lambda r: r.number)
+        path = self._attempt_dir("ledger", last.batch_id, last.attempt)
+        return self.spark.read.schema(LEDGER).parquet(path).select(*LEDGER_COLUMNS)
+
     # -- writers -----------------------------------------------------------
     def write_events(self, events: DataFrame, batch_id: int, attempt: str | None = None) -> bool:
         """Write one attempt at a batch of events; an empty batch writes no files."""
@@ -173,6 +189,9 @@ class EventStore:
         self.refresh()
         current = self._current()
         newest = [c for c in current if c.has_ledger][-1:]
+        # A stream may replay its last micro-batch, which needs the ledger from before it.
+        last = {c.source.rpartition("#")[0]: c.number for c in current if c.source}
+        newest += [c for n in last.values() for c in [c for c in current if c.has_ledger and c.number < n][-1:]]
         old_events = [c for c in self.commits() if c.has_events and c not in current]
         old_ledgers = [c for c in self.commits() if c.has_ledger and c not in newest]
         return [self._attempt_dir("events", c.batch_id, c.attempt) for c in old_events] + [

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from raidscope.dimensions import default_map_aliases
 from raidscope.operators import reports as RP
 from raidscope.operators.raids import stored_events
+from raidscope.plans.ingest import full_scan
 from raidscope.plans.parsing import REPORT_NOW
 from raidscope.schemas import LINES
 from raidscope.sources.store import EventStore
 from raidscope.sources.tables import read_table
 from raidscope.streaming import live as LV
-from raidscope.streaming.ingest import poll_interval, stream_new_files
+from raidscope.streaming.ingest import StoreBatchWriter, poll_interval, stream_new_files
 from tests.test_ingest import ROOT, raid
 
 
@@ -88,6 +89,27 @@ def test_streaming_ingest_scope_and_restart(spark, tmp_path):
     assert EventStore(spark, store).ledger().count() == 2
 
 
+def test_stream_leaves_out_files_that_a_scan_has_stored(spark, tmp_path):
+    root, store = tmp_path / "logs", str(tmp_path / "store")
+
+    def land(name, raid_id):
+        (root / "s1").mkdir(parents=True, exist_ok=True)
+        (root / "s1" / name).write_text(raid("2025-11-17", raid_id) + "\n", encoding="utf-8")
+
+    def stored():
+        return sorted(r.raid_id for r in EventStore(spark, store).events().collect())
+
+    land("a application.log", "R1")
+    full_scan(spark, [(str(root), "Log Root")], store, now=REPORT_NOW)
+    land("b application.log", "R2")
+    stream_new_files(spark, [str(root)], store, str(tmp_path / "ck"), available_now=True).awaitTermination()
+    assert stored() == ["R1", "R2"]
+    # A new checkpoint under the old name replays the first micro-batch.
+    writer = StoreBatchWriter(spark, [str(root)], store, name=str(tmp_path / "ck"))
+    stream_new_files(spark, [str(root)], store, str(tmp_path / "ck2"), available_now=True, writer=writer).awaitTermination()
+    assert stored() == ["R1", "R2"]
+
+
 def test_poll_interval_rules():
     assert poll_interval(None) == 300 and poll_interval("x") == 300 and poll_interval("0") == 0
     assert poll_interval(" 60 ") == 60
