@@ -8,6 +8,7 @@ page. A decision tree, trained on the labelled table below, keeps the blocks of
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -76,6 +77,9 @@ words links before links after links place aside main
     2   100      2   100     1   100     0     1    0
 """
 
+# The largest share of words inside links in what can be a page's main part.
+MAX_LINKS = 0.4
+
 _BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td "
@@ -83,7 +87,7 @@ _BLOCKS = set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("script style title noscript template textarea select button svg math iframe object canvas".split())
-_ASIDE_TAGS = set("nav footer aside form dialog".split())
+_ASIDE_TAGS = set("nav footer aside dialog".split())
 _ARTICLE_TAGS = {"article", "main"}
 _ASIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -93,12 +97,15 @@ _ASIDE_NAMES = set(
 
 
 class _Reader(HTMLParser):
-    """Collects text blocks as ``[text, words, words inside links, inside an article, aside]``."""
+    """Collects text blocks as ``[text, words, words inside links, inside an article, aside, marks]``.
+
+    ``marks`` are the names and forms around a block that hint at text beside the main text.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        self.open: list[tuple[str, bool, bool, bool, frozenset[str]]] = [("", False, False, False, frozenset())]
         self.pieces: list[str] = []
         self.linked = 0
         self.in_link = False
@@ -106,8 +113,8 @@ class _Reader(HTMLParser):
     def end_block(self) -> None:
         words = "".join(self.pieces).split()
         if words:
-            _, article, aside, _ = self.open[-1]
-            self.blocks.append([" ".join(words), len(words), min(self.linked, len(words)), article, aside])
+            _, article, aside, _, marks = self.open[-1]
+            self.blocks.append([" ".join(words), len(words), min(self.linked, len(words)), article, aside, marks])
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -119,14 +126,16 @@ class _Reader(HTMLParser):
             self.pieces.append(" ")
         if tag in _VOID or not (tag in _BLOCKS or tag in _UNSEEN):
             return
-        _, article, aside, unseen = self.open[-1]
+        _, article, aside, unseen, marks = self.open[-1]
         if tag in _ARTICLE_TAGS:
             article = True
         elif tag not in ("html", "body"):
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
-            aside = aside or tag in _ASIDE_TAGS or any(_names_aside(n) for n in names)
-            aside = aside or (not article and (tag == "header" or "header" in names))
-        self.open.append((tag, article, aside, unseen or tag in _UNSEEN))
+            aside = aside or tag in _ASIDE_TAGS or (not article and tag == "header")
+            marks = marks.union(n for n in names if _names_aside(n) or (not article and n == "header"))
+            if tag == "form":
+                marks = marks | {"<form>"}
+        self.open.append((tag, article, aside, unseen or tag in _UNSEEN, marks))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -158,12 +167,22 @@ def _names_aside(name: str) -> bool:
 
 
 def text_blocks(html: str) -> list[list]:
-    """The text blocks of a page in order."""
+    """The text blocks of a page in order.
+
+    A name or form around most of the page's text, with few links in it, marks nothing as aside.
+    """
     reader = _Reader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return reader.blocks
+    words, links = Counter(), Counter()
+    for _, n, linked, _, _, marks in reader.blocks:
+        for mark in marks:
+            words[mark] += n
+            links[mark] += linked
+    plain = sum(b[1] - b[2] for b in reader.blocks)
+    around = {m for m in words if 2 * (words[m] - links[m]) > plain and links[m] < MAX_LINKS * words[m]}
+    return [[*block, aside or not marks <= around] for *block, aside, marks in reader.blocks]
 
 
 def block_features(blocks: list[list]) -> np.ndarray:

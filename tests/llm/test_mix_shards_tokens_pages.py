@@ -94,6 +94,20 @@ def test_main_text_of_pages():
     )
 
 
+def test_names_and_forms_around_the_whole_page_do_not_hide_it():
+    # Made-up pages.
+    first = "This is a paragraph with a good number of words in it."
+    second = "And here is a second one that says a little more."
+    menu = "<ul class='menu'><li><a href=a>Next</a></li><li><a href=b>Last</a></li></ul><div class='ad'>Buy now</div>"
+    for start, end in (
+        ("<form id='aspnetForm'>", "</form>"),
+        ("<div class='content-with-sidebar'>", "</div>"),
+        ("<div class='elementor-widget-container'>", "</div>"),
+    ):
+        pages = [f"{start}{menu}<p>{first}</p><p>{second}</p>{end}", f"{menu}{start}<p>{first}</p>{end}{start}<p>{second}</p>{end}"]
+        assert main_text.main_texts(pages, main_text.block_tree()) == [f"{first}\n\n{second}"] * 2
+
+
 def test_mix_spreads_evenly_over_partitions(spark):
     documents = spark.range(4000).selectExpr("id doc_id", "'a' source", "concat('word ', id) text")
     parts = mixing.mix_documents(documents, shards=3).rdd.glom().map(len).collect()
