@@ -26,7 +26,7 @@ from raidscope.operators import reports as RP
 from raidscope.plans import catalog, ingest, ledger, parsing, reports
 from raidscope.schemas import LOG_ROOT
 from raidscope.sources.store import EventStore
-from raidscope.streaming.ingest import stream_new_files
+from raidscope.streaming.ingest import follow_growing_files, stream_new_files
 
 def _table_jobs() -> dict:
     """Every job of the form ``job(spark, base_dir)`` in the table-job modules."""
@@ -80,11 +80,13 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--identity", default="path", choices=ingest.IDENTITIES)
         if name == "poll":
             p.add_argument("--flush", action="store_true", help="take last lines that have no line end")
-    st = sub.add_parser("stream", help="streaming ingest of finished files in live roots")
-    st.add_argument("store")
-    st.add_argument("checkpoint")
-    st.add_argument("--root", action="append", required=True)
-    st.add_argument("--interval", default="300")
+    for name, kind in (("stream", "finished files"), ("follow", "files that still grow")):
+        st = sub.add_parser(name, help=f"streaming ingest of {kind} in live roots")
+        st.add_argument("store")
+        st.add_argument("checkpoint")
+        st.add_argument("--root", action="append", required=True)
+        st.add_argument("--interval", default="300")
+        st.add_argument("--identity", default="path", choices=ingest.IDENTITIES)
     sr = sub.add_parser("store-report", help="a report over a store, for all days or some")
     sr.add_argument("name", choices=STORE_REPORTS)
     sr.add_argument("store")
@@ -92,8 +94,6 @@ def main(argv: list[str] | None = None) -> int:
     sr.add_argument("--start", type=dt.date.fromisoformat, help="first day, such as 2025-11-01")
     sr.add_argument("--end", type=dt.date.fromisoformat, help="last day, included")
     sr.add_argument("--days", default="All", help="only the last N days, or All")
-    mg = sub.add_parser("merge", help="merge a store's batches and list the folders that this replaces")
-    mg.add_argument("store")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"raidscope-{args.command}").getOrCreate()
@@ -107,16 +107,14 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "poll":
         batch = ingest.poll(spark, [p for p, _ in _roots(args.root)], args.store, now, flush=args.flush, identity=args.identity)
         batch.summary.show(truncate=False)
-    elif args.command == "stream":
-        query = stream_new_files(spark, [p for p, _ in _roots(args.root)], args.store, args.checkpoint, args.interval)
+    elif args.command in ("stream", "follow"):
+        start = stream_new_files if args.command == "stream" else follow_growing_files
+        roots = [p for p, _ in _roots(args.root)]
+        query = start(spark, roots, args.store, args.checkpoint, args.interval, identity=args.identity)
         if query is None:
             print("streaming is disabled by the interval", file=sys.stderr)
             return 0
         query.awaitTermination()
-    elif args.command == "merge":
-        store = EventStore(spark, args.store)
-        store.merge_batches(now)
-        print(*store.replaced_folders(), sep="\n")
     elif args.command == "store-report":
         events = FL.filter_date_range(EventStore(spark, args.store).events(), args.start, args.end)
         events = FL.filter_last_days(events, args.days, now)

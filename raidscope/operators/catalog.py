@@ -151,17 +151,3 @@ def newest_folders_first(dirs: DataFrame) -> DataFrame:
         "position",
     )
     return ordered.select("dir_path", "root", "position", "modified_at")
-
-
-def union_roots(catalogs: dict[str, DataFrame]) -> DataFrame:
-    """Union of per-root file listings, each labelled with its source (e.g. ``Log Root``).
-
-    A ``None`` listing (a root left blank) is skipped.
-    """
-    labelled = [df.withColumn("source", F.lit(label)) for label, df in catalogs.items() if df is not None]
-    if not labelled:
-        raise ValueError("at least one root is required")
-    out = labelled[0]
-    for df in labelled[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out

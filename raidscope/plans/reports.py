@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raidscope.operators import filters as FL
 from raidscope.operators import lookups as LK
+from raidscope.operators import played as PL
 from raidscope.operators import reports as RP
-from raidscope.plans.parsing import REPORT_NOW, STORED_EVENTS_SQL, events_from_table
+from raidscope.plans.parsing import PARSED_RAIDS_SQL, REPORT_NOW, STORED_EVENTS_SQL, events_from_table, parsed_from_table
 from raidscope.sources.tables import read_table
 
 
@@ -85,6 +86,11 @@ def distinct_raids_per_map_approx(spark: SparkSession, base_dir: str) -> DataFra
     return RP.distinct_raids_per_map(events_from_table(spark, base_dir), _aliases(spark, base_dir))
 
 
+def raids_played(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raids as played: repeated joins of one raid in a file count as one, with their number and times."""
+    return PL.raids_played(parsed_from_table(spark, base_dir), _aliases(spark, base_dir))
+
+
 def map_display_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return LK.map_display_names(events_from_table(spark, base_dir), _aliases(spark, base_dir))
 
@@ -206,6 +212,16 @@ FROM ev WHERE raid_id <> '' GROUP BY raid_id HAVING count(*) >= 2"""
 DAILY_RAID_ROLLUP_SQL = f"""WITH {_EV}
 SELECT event_date, map_raw, dc_name, CAST(count(*) AS BIGINT) AS raid_count FROM ev GROUP BY ALL"""
 
+RAIDS_PLAYED_SQL = f"""WITH m AS (
+  SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY line_no)
+    - row_number() OVER (PARTITION BY file_path, raid_id ORDER BY line_no) AS run
+  FROM ({PARSED_RAIDS_SQL}) WHERE raid_id <> '')
+SELECT m.file_path, m.first_line_no, m.raid_id, m.join_count, m.first_ts, m.last_ts,
+  CASE WHEN m.map_raw IS NULL THEN 'Unknown' ELSE {_MAP_NAME_SQL} END AS map_name, m.dc_name
+FROM (SELECT file_path, raid_id, min(line_no) AS first_line_no, count(*) AS join_count, min(event_ts) AS first_ts,
+        max(event_ts) AS last_ts, first(map_raw ORDER BY line_no) AS map_raw, first(dc_name ORDER BY line_no) AS dc_name
+      FROM m GROUP BY file_path, raid_id, run) m"""
+
 MAP_DISPLAY_NAMES_SQL = f"""WITH {_EV}
 SELECT m.map_raw, {_MAP_NAME_SQL} AS map_name FROM (SELECT DISTINCT map_raw FROM ev) m"""
 

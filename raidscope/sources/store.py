@@ -153,7 +153,7 @@ class EventStore:
         """
         self.refresh()
         if source and any(c.source == source and c.generation < self.generation() for c in self.commits()):
-            # A merge or rebuild has taken in what this source's batch held.
+            # A rebuild has taken in what this source's batch held.
             return False
         attempt = uuid.uuid4().hex
         wrote = self.write_events(events, batch_id, attempt)
@@ -169,31 +169,3 @@ class EventStore:
         commit.write.parquet(self._attempt_dir("commits", batch_id, attempt))
         self.refresh()
         return True
-
-    def merge_batches(self, now: dt.datetime) -> bool:
-        """Write all events and the newest ledger anew, as one batch of a new generation.
-
-        Many small batches become a few files for each day; all events then carry the id of the
-        merged batch. False if there is at most one batch.
-        """
-        self.refresh()
-        if len(self._current()) < 2:
-            return False
-        return self.append(self.events(), self.ledger(), self.next_batch_id(), now, self.generation() + 1)
-
-    def replaced_folders(self) -> list[str]:
-        """Committed event and ledger folders that readers no longer need.
-
-        The store removes nothing. Their owner can, once no job that began before is running.
-        """
-        self.refresh()
-        current = self._current()
-        newest = [c for c in current if c.has_ledger][-1:]
-        # A stream may replay its last micro-batch, which needs the ledger from before it.
-        last = {c.source.rpartition("#")[0]: c.number for c in current if c.source}
-        newest += [c for n in last.values() for c in [c for c in current if c.has_ledger and c.number < n][-1:]]
-        old_events = [c for c in self.commits() if c.has_events and c not in current]
-        old_ledgers = [c for c in self.commits() if c.has_ledger and c not in newest]
-        return [self._attempt_dir("events", c.batch_id, c.attempt) for c in old_events] + [
-            self._attempt_dir("ledger", c.batch_id, c.attempt) for c in old_ledgers
-        ]

@@ -2,7 +2,6 @@
 
 import pytest
 
-from raidscope.operators.catalog import union_roots
 from raidscope.sources.listing import discover_files, list_dirs
 from raidscope.sources.text import read_lines
 
@@ -72,11 +71,3 @@ def test_listing_roots_nested_archive_and_missing_root(spark, tmp_path):
 def test_at_least_one_root_required(spark):
     with pytest.raises(ValueError):
         discover_files(spark, [("", "Log Root")])
-
-
-def test_union_roots_labels_and_skips_blank(spark):
-    live = spark.createDataFrame([("/r/a application.log",)], "file_path string")
-    out = union_roots({"Log Root": live, "Log Storage": None})
-    assert [tuple(r) for r in out.collect()] == [("/r/a application.log", "Log Root")]
-    with pytest.raises(ValueError):
-        union_roots({"Log Root": None})

@@ -42,6 +42,7 @@ PAIRS = [
     (reports.time_span, reports.TIME_SPAN_SQL),
     (reports.raw_map_counts, reports.RAW_MAP_COUNTS_SQL),
     (reports.raid_id_reuse, reports.RAID_ID_REUSE_SQL),
+    (reports.raids_played, reports.RAIDS_PLAYED_SQL),
     (reports.daily_raid_rollup, reports.DAILY_RAID_ROLLUP_SQL),
     (reports.map_display_names, reports.MAP_DISPLAY_NAMES_SQL),
     (reports.map_display_name_list, reports.MAP_DISPLAY_NAME_LIST_SQL),

@@ -114,19 +114,3 @@ def test_exactly_one_carriage_return_goes(spark, tmp_path):
     (tmp_path / "a.log").write_bytes(b"one\r\r\ntwo\r\xe2\x80\xa8\n")
     found = read_lines(spark, [str(tmp_path / "a.log")]).lines.orderBy("line_no").select(F.col("line")).collect()
     assert [r.line for r in found] == ["one\r", "two\r\u2028"]
-
-
-def test_merged_batches_keep_every_event_once(spark, tmp_path):
-    tree, mount, path = Tree(tmp_path / "tree"), str(tmp_path / "tree"), str(tmp_path / "store")
-    tree.write(A, raid("2025-11-17", "R1") + "\n")
-    I.full_scan(spark, [(ROOT, "Log Root")], path, NOW, mount=mount)
-    store = EventStore(spark, path)
-    streamed = store.events().withColumn("raid_id", F.lit("R2")).withColumn("file_id", F.lit("streamed"))
-    store.append(streamed, None, store.batch_of("stream#0"), NOW, source="stream#0")
-    assert store.merge_batches(NOW) and not store.merge_batches(NOW)
-    store.append(streamed, None, store.batch_of("stream#0"), NOW, source="stream#0")  # a replay
-    tree.append(A, raid("2025-11-18", "R3") + "\n")
-    I.poll(spark, [ROOT], path, NOW, mount=mount)
-    assert stored_ids(spark, path) == ["R1", "R2", "R3"]
-    old = EventStore(spark, path).replaced_folders()
-    assert len(old) == 4 and all(os.path.isdir(folder) for folder in old)
