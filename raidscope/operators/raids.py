@@ -75,13 +75,13 @@ def parse_raids(lines: DataFrame) -> DataFrame:
 def fill_defaults(parsed: DataFrame, now: dt.datetime) -> DataFrame:
     """Stored form: ``''`` for missing text, ``now`` for a missing time, file id and date.
 
-    Accepts parsed events carrying either ``file_path`` or ``file_id``. If they are partitioned
-    by ``event_day``, the date comes from that column alone, so filters on it prune partitions.
+    Accepts parsed events carrying either ``file_path`` or ``file_id``. If they have the column
+    ``event_day``, it is the date, so that filters on the date reach the scan.
     """
     now_lit = F.lit(now).cast("timestamp_ntz")
     fid = file_id(F.col("file_path")) if "file_path" in parsed.columns else F.col("file_id")
     event_ts = F.coalesce(F.col("event_ts"), now_lit)
-    day = F.coalesce("event_day", F.lit(now.date())) if "event_day" in parsed.columns else F.to_date(event_ts)
+    day = F.col("event_day") if "event_day" in parsed.columns else F.to_date(event_ts)
     return parsed.select(
         fid.alias("file_id"),
         F.col("line_no").cast("long").alias("line_no"),

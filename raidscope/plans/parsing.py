@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from raidscope.operators import lines as L
 from raidscope.operators import raids as R
@@ -24,28 +24,33 @@ REPORT_NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
 _PARSED: dict[tuple, str] = {}
 
 
-def _parsed_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The parsed ``log_lines`` table with its partition column ``event_day``.
+def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The parsed ``log_lines`` table with the columns ``event_day`` and ``timed``.
 
     The lines are parsed once per session and table version into a Parquet table
     in the shared checkpoint folder, and every job reads that table, as reports
     over the event store do. A changed table (new modification time or size) is
-    parsed again. Events without a time have a partition of their own.
+    parsed again. Events are sorted by time over files of a sound size, so filters on
+    ``event_day`` skip files and row groups by their statistics. Those without a time
+    have a partition of their own.
     """
     source = table_path(base_dir, "log_lines")
     key = (spark.sparkContext.applicationId, source, fs.version(spark, source))
     parsed = _PARSED.get(key)
     if parsed is None or not fs.exists(spark, parsed):
         parsed = f"{work_folder(spark, 'parsed-raids')}/raids"
-        raids = R.parse_raids(read_table(spark, base_dir, "log_lines")).withColumn("event_day", F.to_date("event_ts"))
-        raids.hint("rebalance", "event_day").write.partitionBy("event_day").parquet(parsed)
+        raids = R.parse_raids(read_table(spark, base_dir, "log_lines"))
+        raids = raids.withColumns({"event_day": F.to_date("event_ts"), "timed": F.col("event_ts").isNotNull()})
+        order = ["timed", "event_ts", "file_path", "line_no"]
+        raids.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("timed").parquet(parsed)
         _PARSED[key] = parsed
-    return spark.read.schema(StructType([*PARSED_RAIDS.fields, StructField("event_day", DateType())])).parquet(parsed)
+    added = [StructField("event_day", DateType()), StructField("timed", BooleanType())]
+    return spark.read.schema(StructType([*PARSED_RAIDS.fields, *added])).parquet(parsed)
 
 
 def parsed_from_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed raid events of the collected ``log_lines`` table, absent fields null."""
-    return _parsed_by_day(spark, base_dir).drop("event_day")
+    return _parsed(spark, base_dir).drop("event_day", "timed")
 
 
 _COUNTED: dict[tuple, str] = {}
@@ -69,7 +74,10 @@ def counts_from_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def events_from_table(spark: SparkSession, base_dir: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
     """Stored events of the collected ``log_lines`` table (the parsed table in stored form)."""
-    return R.fill_defaults(_parsed_by_day(spark, base_dir), now)
+    parsed = _parsed(spark, base_dir)
+    # Apart, so that a filter on the date of events with a time reaches the scan as it is.
+    untimed = parsed.filter("not timed").withColumn("event_day", F.lit(now.date()))
+    return R.fill_defaults(parsed.filter("timed"), now).unionAll(R.fill_defaults(untimed, now))
 
 
 def dedupe_delivered_lines(spark: SparkSession, base_dir: str) -> DataFrame:
