@@ -1,8 +1,7 @@
 """Live reports kept current as raid events stream in.
 
-Streaming state holds only what must be remembered across micro-batches: the
-keys of lines already counted (so re-delivered lines count once) and small
-aggregates. Lookups, shares and ranks run in ``foreachBatch`` on aggregated rows.
+Streaming state holds only what must be remembered across micro-batches: one bit
+for each line (so re-delivered lines count once) and small aggregates. Lookups, shares and ranks run in ``foreachBatch`` on aggregated rows.
 Every report is written as a snapshot folder named by the micro-batch id; a
 replayed micro-batch rewrites its own snapshot, and readers take the newest
 complete one. Late and out-of-order events always count: there is no watermark.
@@ -11,18 +10,25 @@ complete one. Late and out-of-order events always count: there is no watermark.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from raidscope.operators import reports as RP
 from raidscope.operators.common import newest_event_order
 from raidscope.operators.lookups import with_map_name
 from raidscope.operators.raids import stored_events
-from raidscope.schemas import LINES
+from raidscope.schemas import LINES, RAIDS
 from raidscope.sources import fs
 
+# Lines whose delivery one row of state remembers.
+BLOCK_LINES = 4096
+
 
 def line_stream(spark: SparkSession, folder: str, name: str = "log_lines") -> DataFrame:
     """Collected lines as a stream: the file ``<name>.parquet`` in ``folder``, or all files below it."""
@@ -32,9 +38,35 @@ def line_stream(spark: SparkSession, folder: str, name: str = "log_lines") -> Da
     return spark.readStream.schema(LINES).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
+def _first_deliveries(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The events of one block of a file that were not delivered before; ``state`` has a bit for each line."""
+    seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(BLOCK_LINES, np.uint8)
+    for events in batches:
+        events = events.drop_duplicates("line_no")
+        place = events["line_no"].to_numpy() % BLOCK_LINES
+        new = seen[place] == 0
+        seen[place] = 1
+        yield events[new].drop(columns="block")
+    state.update((np.packbits(seen).tobytes(),))
+
+
 def distinct_event_stream(lines: DataFrame, now: dt.datetime) -> DataFrame:
-    """Stored events of a line stream; a line delivered again is dropped (key kept in state)."""
-    return stored_events(lines, now, distinct=False).dropDuplicates(["file_id", "line_no"])
+    """Stored events of a line stream, each once, however often its line is delivered.
+
+    State holds one row of ``BLOCK_LINES`` bits for each file and block of line numbers.
+    """
+    events = stored_events(lines, now, distinct=False)
+    # Times pass as text, as pandas cannot hold all that a log may contain.
+    as_text = {f.name: "string" if f.name in ("event_ts", "ingested_at", "event_date") else f.dataType.simpleString() for f in RAIDS.fields}
+    block = F.floor(F.col("line_no") / BLOCK_LINES).alias("block")
+    first = (
+        events.select(*(F.col(c).cast(t).alias(c) for c, t in as_text.items()), block)
+        .groupBy("file_id", "block")
+        .applyInPandasWithState(
+            _first_deliveries, ", ".join(f"{c} {t}" for c, t in as_text.items()), "seen binary", "append", GroupStateTimeout.NoTimeout
+        )
+    )
+    return first.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in RAIDS.fields))
 
 
 def _snapshot_dir(out: str, name: str, batch_id: int) -> str:
@@ -62,7 +94,7 @@ def stream_map_counts(
 ) -> StreamingQuery:
     """Running events per display map name (snapshot ``map_counts``).
 
-    State holds the counted line keys and one count per raw map value; raw counts
+    State holds a bit for each line and one count per raw map value; raw counts
     are aliased and merged per micro-batch.
     """
     raw = distinct_event_stream(lines, now).groupBy("map_raw").agg(F.count(F.lit(1)).alias("raid_count"))

@@ -110,6 +110,20 @@ def test_stream_leaves_out_files_that_a_scan_has_stored(spark, tmp_path):
     assert stored() == ["R1", "R2"]
 
 
+def test_state_grows_by_blocks_of_lines(spark, tmp_path):
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    lines = [(f"/f{f}", n, raid("2025-11-17", f"R{n}")) for f in range(2) for n in range(1, 6001)]
+    for part in range(3):  # every line is delivered three times
+        spark.createDataFrame(lines, LINES).coalesce(1).write.parquet(str(src / f"part{part}"))
+    stream = spark.readStream.schema(LINES).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(str(src))
+    query = LV.stream_map_counts(stream, default_map_aliases(spark), out, str(tmp_path / "ck"), REPORT_NOW)
+    query.awaitTermination()
+    assert [tuple(r) for r in LV.latest_snapshot(spark, out, "map_counts").collect()] == [("Customs", 12_000)]
+    rows = {o["operatorName"]: o["numRowsTotal"] for o in query.lastProgress["stateOperators"]}
+    # Two blocks for each file, and one map.
+    assert sum(rows.values()) == 5
+
+
 def test_poll_interval_rules():
     assert poll_interval(None) == 300 and poll_interval("x") == 300 and poll_interval("0") == 0
     assert poll_interval(" 60 ") == 60
