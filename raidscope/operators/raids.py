@@ -8,13 +8,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raidscope.functions import fields as fx
-from raidscope.functions.text import file_id
+from raidscope.functions.text import file_id, trim_unicode
 from raidscope.schemas import RAID_COLUMNS
 from raidscope.operators.lines import dedupe_lines
 
 TEXT_FIELDS = ["ip", "map_raw", "raid_id", "dc_name", "dc_code"]
 
 
+def format_drift(lines: DataFrame) -> DataFrame:
+    """Per client version, how many lines are raid lines or rejected, and what the raid lines lack.
+
+    Lines are judged where they are read, so that copies are removed by small flags, not by their text.
+    """
+    line = F.col("line")
+    raid = fx.is_raid_line(line)
+    event = F.when(raid, F.struct(*parsed_columns(line)))
+    lacking = {"no_time": event["event_ts"].isNull()}
+    for name, column in (("no_ip", "ip"), ("no_map", "map_raw"), ("no_raid_id", "raid_id"), ("no_dc", "dc_name")):
+        lacking[name] = F.coalesce(trim_unicode(event[column]), F.lit("")) == ""
+    flags = {"raid_lines": raid, "rejected_lines": fx.has_ip_marker(line) & ~raid} | {n: raid & c for n, c in lacking.items()}
+    version = F.coalesce(trim_unicode(F.get(F.split(line, "[|]", 3), F.lit(1))), F.lit(""))
+    judged = lines.select("file_path", "line_no", version.alias("version"), *(c.alias(n) for n, c in flags.items())).distinct()
+    return judged.groupBy("version").agg(F.count("*").alias("line_count"), *(F.count_if(n).alias(n) for n in flags))
+
+
 def raid_line_filter(lines: DataFrame) -> DataFrame:
     """Raid lines: contain ``Ip:`` and ``Profileid:`` and have four ``|`` fields.
 

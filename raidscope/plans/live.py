@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from raidscope.operators.panel import LATEST, PANEL, stacked
 from raidscope.plans.parsing import REPORT_NOW
 from raidscope.sources.checkpoint import work_folder
 from raidscope.sources.tables import read_table
@@ -37,6 +38,16 @@ def stream_latest_raid(spark: SparkSession, base_dir: str, out: str | None = Non
     return LV.latest_snapshot(spark, out, "latest_raid")
 
 
+LIVE_REPORTS = ["latest_raid", "map_distribution", "server_distribution", "country_top8_misc", "recent_raids", "time_span"]
+
+
+def live_report_snapshots(spark: SparkSession, base_dir: str, out: str | None = None, now: dt.datetime = REPORT_NOW) -> DataFrame:
+    """Runs the live reports and returns all of them, as one micro-batch left them."""
+    out = out or work_folder(spark, "live")
+    live_reports_stream(spark, base_dir, out, now)
+    return stacked(LV.latest_snapshots(spark, out, LIVE_REPORTS), PANEL | LATEST)
+
+
 def live_reports_stream(spark: SparkSession, base_dir: str, out: str | None = None, now: dt.datetime = REPORT_NOW) -> DataFrame:
     """Runs the live reports and returns the current map report; the others sit beside it in ``out``."""
     out = out or work_folder(spark, "live")

@@ -112,6 +112,11 @@ def rejected_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.rejected_lines(read_table(spark, base_dir, "log_lines"))
 
 
+def format_drift_by_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Health of parsing for each client version, to notice a changed log format early."""
+    return R.format_drift(read_table(spark, base_dir, "log_lines"))
+
+
 def imputed_timestamp_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.imputed_timestamp_rows(read_table(spark, base_dir, "log_lines"))
 
@@ -209,6 +214,17 @@ WHERE instr(line, 'Ip:') > 0
   AND NOT (instr(line, 'Profileid:') > 0 AND length(line) - length(replace(line, '|', '')) >= 3)
 """
 
+FORMAT_DRIFT_SQL = f"""
+SELECT version, count(*) AS line_count, count(r.line_no) AS raid_lines, count(q.line_no) AS rejected_lines,
+  count(r.line_no) FILTER (r.event_ts IS NULL) AS no_time,
+  {", ".join(f"count(r.line_no) FILTER ({_trim_sql(f'coalesce(r.{c}, {chr(39) * 2})')} = '') AS {n}"
+             for c, n in (("ip", "no_ip"), ("map_raw", "no_map"), ("raid_id", "no_raid_id"), ("dc_name", "no_dc")))}
+FROM (SELECT file_path, line_no, {_trim_sql("split_part(line, '|', 2)")} AS version FROM ({DISTINCT_LINES_SQL})) l
+LEFT JOIN ({PARSED_RAIDS_SQL}) r USING (file_path, line_no)
+LEFT JOIN ({REJECTED_LINES_SQL}) q USING (file_path, line_no)
+GROUP BY version
+"""
+
 IMPUTED_TIMESTAMPS_SQL = f"""
 SELECT r.file_path, r.line_no, split_part(r.line, '|', 1) AS ts_text
 FROM ({RAID_LINES_SQL}) r JOIN ({LINE_TIMES_SQL}) t USING (file_path, line_no)

@@ -10,6 +10,7 @@ from raidscope.operators import filters as FL
 from raidscope.operators import lookups as LK
 from raidscope.operators import played as PL
 from raidscope.operators import reports as RP
+from raidscope.operators.panel import LATEST, PANEL
 from raidscope.plans.parsing import PARSED_RAIDS_SQL, REPORT_NOW, STORED_EVENTS_SQL, events_from_table, parsed_from_table
 from raidscope.sources.tables import read_table
 
@@ -141,7 +142,7 @@ def _share_sql(name_col: str, counts: str) -> str:
 FROM ({counts})"""
 
 
-def _map_report_sql(where: str = "TRUE") -> str:
+def map_report_sql(where: str = "TRUE") -> str:
     return f"""WITH {_EV},
 m AS (SELECT map_raw FROM ev WHERE {where}),
 named AS (SELECT {_MAP_NAME_SQL} AS map_name FROM m)
@@ -149,9 +150,9 @@ named AS (SELECT {_MAP_NAME_SQL} AS map_name FROM m)
 ORDER BY raid_count DESC, map_name"""
 
 
-MAP_DISTRIBUTION_SQL = _map_report_sql()
+MAP_DISTRIBUTION_SQL = map_report_sql()
 MAP_COUNTS_SQL = f"SELECT map_name, raid_count FROM ({MAP_DISTRIBUTION_SQL})"
-MAP_DISTRIBUTION_LAST_30_DAYS_SQL = _map_report_sql("event_date >= DATE '2025-12-02'")
+MAP_DISTRIBUTION_LAST_30_DAYS_SQL = map_report_sql("event_date >= DATE '2025-12-02'")
 
 # Country and city parts of dc_name, and the country name of a code.
 _LOCATED_SQL = """SELECT dc_name,
@@ -161,7 +162,7 @@ _COUNTRY_NAME_SQL = """CASE WHEN trim(l.country_code) = '' OR l.country_code = '
   ELSE coalesce((SELECT c.country_name FROM country_codes c WHERE upper(c.country_code) = upper(l.country_code)), l.country_code) END"""
 
 
-def _server_report_sql(where: str = "TRUE") -> str:
+def server_report_sql(where: str = "TRUE") -> str:
     counts = f"""SELECT dc_name, CAST(count(*) AS BIGINT) AS raid_count FROM ev
   WHERE dc_name <> '' AND {where} GROUP BY dc_name"""
     return f"""WITH {_EV},
@@ -173,8 +174,8 @@ SELECT dc_name, country_code, country_name, city_code, raid_count, pct, pct_labe
 ORDER BY raid_count DESC, dc_name"""
 
 
-SERVER_DISTRIBUTION_SQL = _server_report_sql()
-SERVER_DISTRIBUTION_NOVEMBER_2025_SQL = _server_report_sql(
+SERVER_DISTRIBUTION_SQL = server_report_sql()
+SERVER_DISTRIBUTION_NOVEMBER_2025_SQL = server_report_sql(
     "event_date BETWEEN DATE '2025-11-01' AND DATE '2025-11-30'"
 )
 
@@ -294,3 +295,30 @@ l AS (SELECT m.map_raw, {_MAP_NAME_SQL} AS map_name,
   FROM ev m)
 SELECT map_name, {_COUNTRY_NAME_SQL} AS country_name, CAST(count(*) AS BIGINT) AS raid_count
 FROM l GROUP BY ALL ORDER BY raid_count DESC, map_name, country_name"""
+
+
+def panel_sql(reports: dict[str, str], columns: dict[str, str]) -> str:
+    """All rows of the named reports, given as SQL, with the same columns."""
+    places = {
+        "map_distribution": "row_number() OVER (ORDER BY raid_count DESC, map_name) AS position, *",
+        "server_distribution": "row_number() OVER (ORDER BY raid_count DESC, dc_name) AS position, *",
+        "country_top8_misc": "rank AS position, * EXCLUDE (rank)",
+        "recent_raids": "*",
+    }
+    nothing = ", ".join(f"CAST(NULL AS {t.replace('string', 'varchar').replace('timestamp_ntz', 'timestamp')}) AS {c}" for c, t in columns.items())
+    parts = [f"SELECT {nothing} WHERE FALSE"]
+    parts += [f"SELECT '{name}' AS report, {places.get(name, '1 AS position, *')} FROM ({sql})" for name, sql in reports.items()]
+    return " UNION ALL BY NAME ".join(parts)
+
+
+LIVE_REPORTS_SQL = panel_sql(
+    {
+        "latest_raid": LATEST_RAID_SQL,
+        "map_distribution": MAP_DISTRIBUTION_SQL,
+        "server_distribution": SERVER_DISTRIBUTION_SQL,
+        "country_top8_misc": COUNTRY_TOP8_MISC_SQL,
+        "recent_raids": RECENT_RAIDS_SQL,
+        "time_span": TIME_SPAN_SQL,
+    },
+    PANEL | LATEST,
+)

@@ -10,10 +10,12 @@ complete one. Late and out-of-order events always count: there is no watermark.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,10 @@ from raidscope.operators.lookups import with_map_name
 from raidscope.operators.raids import stored_events
 from raidscope.schemas import LINES, RAIDS
 from raidscope.sources import fs
+from raidscope.sources.checkpoint import materialize
+
+# Functions that run in tasks travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Lines whose delivery one row of state remembers.
 BLOCK_LINES = 4096
@@ -77,16 +83,22 @@ def write_snapshot(df: DataFrame, out: str, name: str, batch_id: int) -> None:
     df.coalesce(1).write.mode("overwrite").parquet(_snapshot_dir(out, name, batch_id))
 
 
+def _complete_snapshots(spark: SparkSession, out: str, name: str) -> set[int]:
+    listed = fs.list_dir(spark, f"{out.rstrip('/')}/{name}")
+    found = [st for st in listed if st.is_dir and st.name.startswith("batch_id=") and fs.exists(spark, f"{st.path}/_SUCCESS")]
+    return {int(st.name.split("=", 1)[1]) for st in found}
+
+
+def latest_snapshots(spark: SparkSession, out: str, names: Sequence[str]) -> dict[str, DataFrame] | None:
+    """The named reports as the newest micro-batch left them that completed them all, or None."""
+    done = set.intersection(*(_complete_snapshots(spark, out, name) for name in names))
+    return {name: spark.read.parquet(_snapshot_dir(out, name, max(done))) for name in names} if done else None
+
+
 def latest_snapshot(spark: SparkSession, out: str, name: str) -> DataFrame | None:
     """The newest complete snapshot of a report, or None before the first one."""
-    folder = f"{out.rstrip('/')}/{name}"
-    done = []
-    for st in fs.list_dir(spark, folder):
-        if st.is_dir and st.name.startswith("batch_id=") and fs.exists(spark, f"{st.path}/_SUCCESS"):
-            done.append(int(st.name.split("=", 1)[1]))
-    if not done:
-        return None
-    return spark.read.parquet(_snapshot_dir(out, name, max(done)))
+    found = latest_snapshots(spark, out, [name])
+    return found and found[name]
 
 
 def stream_map_counts(
@@ -148,6 +160,7 @@ class LiveReports:
 
     def __call__(self, events: DataFrame, epoch_id: int) -> None:
         batch_id = int(epoch_id)
+        events = materialize(events)
         fresh_rollup = RP.daily_rollup(events)
         fresh_span = events.agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")).filter(
             F.col("first_ts").isNotNull()

@@ -29,6 +29,7 @@ PAIRS = [
     (parsing.raid_defaults, parsing.STORED_EVENTS_SQL),
     (parsing.rejected_line_quarantine, parsing.REJECTED_LINES_SQL),
     (parsing.imputed_timestamp_rows, parsing.IMPUTED_TIMESTAMPS_SQL),
+    (parsing.format_drift_by_version, parsing.FORMAT_DRIFT_SQL),
     (parsing.lines_after_offset, parsing.LINES_AFTER_OFFSET_SQL),
     (parsing.file_item_counts, parsing.FILE_ITEM_COUNTS_SQL),
     (reports.map_distribution, reports.MAP_DISTRIBUTION_SQL),
