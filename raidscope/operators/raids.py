@@ -40,12 +40,16 @@ def raid_line_filter(lines: DataFrame) -> DataFrame:
     return dedupe_lines(lines.filter(fx.is_raid_line(F.col("line"))))
 
 
+def rejection(line: Column) -> Column:
+    """The first raid test that a line with ``Ip:`` fails; null if it passes them or has no ``Ip:``."""
+    failed = F.when(~fx.has_profile_marker(line), F.lit("no_profileid")).when(~fx.has_four_fields(line), F.lit("few_fields"))
+    return F.when(fx.has_ip_marker(line), failed)
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that mention ``Ip:`` but fail a raid test, with the first failed test."""
-    line = F.col("line")
-    rejected = lines.filter(fx.has_ip_marker(line) & ~fx.is_raid_line(line))
-    reason = F.when(~fx.has_profile_marker(line), F.lit("no_profileid")).otherwise(F.lit("few_fields"))
-    return dedupe_lines(rejected).select("file_path", "line_no", "line", reason.alias("reason"))
+    rejected = lines.filter(rejection(F.col("line")).isNotNull())
+    return dedupe_lines(rejected).select("file_path", "line_no", "line", rejection(F.col("line")).alias("reason"))
 
 
 def message_fields(line: Column) -> dict[str, Column]:

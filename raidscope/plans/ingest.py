@@ -1,8 +1,8 @@
 """Ingest jobs: full scan, full rebuild and incremental poll into an ``EventStore``.
 
 Every job lists the roots, decides which files (or which lines of them) are new
-against the ledger, reads only those, and appends one batch: events first, the
-ledger snapshot after, then the commit. Events and line offsets come from one
+against the ledger, reads only those, and appends one batch: events and rejected
+lines first, the ledger snapshot after, then the commit. Events and line offsets come from one
 read of each file, so they always agree.
 """
 
@@ -20,7 +20,7 @@ from raidscope.functions.text import file_id
 from raidscope.operators import catalog as C
 from raidscope.operators import ledger as G
 from raidscope.operators.common import local_lookup
-from raidscope.operators.raids import fill_defaults, parsed_columns
+from raidscope.operators.raids import fill_defaults, parsed_columns, rejection
 from raidscope.schemas import LEDGER, LOG_ROOT, RAIDS
 from raidscope.sources.checkpoint import materialize
 from raidscope.sources.listing import discover_files, list_dirs
@@ -37,6 +37,7 @@ class ScanBatch:
     batch_id: int
     generation: int
     events: DataFrame
+    rejected: DataFrame
     ledger: DataFrame | None
     report: DataFrame | None = None
     summary: DataFrame | None = None
@@ -93,15 +94,19 @@ def ledger_by_identity(spark: SparkSession, ledger: DataFrame, roots, identity:
 
 
 def _event_payload(line: Column) -> list[Column]:
-    """Only raid lines keep a value (their parsed fields); other lines are counted only."""
-    return [F.when(fx.is_raid_line(line), F.struct(*parsed_columns(line))).alias("event")]
+    """Raid lines keep their parsed fields, rejected ones their text; other lines are counted only."""
+    reason = rejection(line)
+    return [
+        F.when(fx.is_raid_line(line), F.struct(*parsed_columns(line))).alias("event"),
+        F.when(reason.isNotNull(), F.struct(line.alias("line"), reason.alias("reason"))).alias("rejected"),
+    ]
 
 
 def _read(spark, files: DataFrame, mount):
     """Read the listed files once: numbered lines with parsed events, and per-file stats."""
     paths = [r.file_path for r in files.select("file_path").distinct().collect()]
     read = read_lines(spark, paths, mount, payload=_event_payload, verify=False)
-    keys = files.select("file_path", "file_id")
+    keys = files.select("file_path", "file_id", "file_key")
     return read.lines.join(keys, "file_path"), read.files.join(keys, "file_path")
 
 
@@ -119,6 +124,10 @@ def _stored(lines: DataFrame, now: dt.datetime) -> DataFrame:
     return fill_defaults(events, now)
 
 
+def _rejected(lines: DataFrame) -> DataFrame:
+    return lines.filter(F.col("rejected").isNotNull()).select(F.col("file_key").alias("file_path"), "line_no", "rejected.*")
+
+
 def _ledger_rows(files: DataFrame, stats: DataFrame, events: DataFrame, now: dt.datetime, lines_col: str) -> DataFrame:
     counts = stats.select("file_id", F.col(lines_col).alias("line_count"))
     per_file = files.select("file_id", F.col("file_name"), F.col("file_key").alias("file_path"), "size_bytes")
@@ -172,14 +181,14 @@ def plan_full_scan(
     summary = G.scan_summary(list_dirs(spark, roots, mount), report_files, ledger, events)
     generation = store.generation() + 1 if rebuild else store.generation()
     new_ledger = rows if rebuild else ledger.unionByName(rows)
-    return ScanBatch(store.next_batch_id(), generation, events, new_ledger, report, summary)
+    return ScanBatch(store.next_batch_id(), generation, events, _rejected(wanted), new_ledger, report, summary)
 
 
 def commit(store: EventStore, batch: ScanBatch, now: dt.datetime) -> bool:
     """Append a planned batch; the store gives it its final id."""
     store.refresh()
     batch.batch_id = store.next_batch_id()
-    return store.append(batch.events, batch.ledger, batch.batch_id, now, batch.generation)
+    return store.append(batch.events, batch.ledger, batch.batch_id, now, batch.generation, rejected=batch.rejected)
 
 
 def full_scan(spark, roots, store_path: str, now: dt.datetime, mount=None, identity="path", initial_ledger=None) -> ScanBatch:
@@ -243,7 +252,9 @@ def plan_poll(
     inserted = _ledger_rows(new_files, complete, events, now, "usable")
     grown = todo.filter(F.col("__is_known")).select("file_id", F.col("usable").alias("line_count"), "size_bytes")
     new_ledger = None if todo.isEmpty() else G.upsert_ledger(ledger, inserted, grown, events, now)
-    return ScanBatch(store.next_batch_id(), store.generation(), events, new_ledger, summary=G.poll_summary(events))
+    return ScanBatch(
+        store.next_batch_id(), store.generation(), events, _rejected(wanted), new_ledger, summary=G.poll_summary(events)
+    )
 
 
 def poll(spark, live_roots, store_path: str, now: dt.datetime, mount=None, flush=False, initial_ledger=None, identity="path") -> ScanBatch:

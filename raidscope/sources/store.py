@@ -3,6 +3,7 @@
 Layout under the store folder::
 
     events/batch_id=N/attempt=X/event_date=D/part-*.parquet   events of batch N, by day
+    quarantine/batch_id=N/attempt=X/part-*.parquet            rejected lines of batch N, with the reason
     ledger/batch_id=N/attempt=X/part-*.parquet                the whole ledger after batch N
     commits/batch_id=N/attempt=X/part-*.parquet               one row, see ``_COMMITS``
 
@@ -29,6 +30,7 @@ from raidscope.sources import fs
 
 _EVENTS_WITH_BATCH = StructType(RAIDS.fields + [StructField("batch_id", LongType()), StructField("attempt", StringType())])
 _COMMIT_ROW = "number long, generation long, committed_at timestamp_ntz, source string, has_events boolean, has_ledger boolean"
+_REJECTED = "file_path string, line_no long, line string, reason string"
 _COMMITS = f"{_COMMIT_ROW}, batch_id long, attempt string"
 
 
@@ -95,6 +97,13 @@ class EventStore:
         cols = RAID_COLUMNS + (["batch_id"] if with_batch else [])
         return df.select(*cols)
 
+    def quarantine(self) -> DataFrame:
+        """Rejected lines of committed batches of the current generation: ``file_path, line_no, line, reason``."""
+        if not fs.exists(self.spark, self._dir("quarantine")):
+            return self.spark.createDataFrame([], _REJECTED)
+        rows = self.spark.read.schema(f"{_REJECTED}, attempt string").parquet(self._dir("quarantine"))
+        return rows.filter(F.col("attempt").isin([c.attempt for c in self._current()])).drop("attempt", "batch_id")
+
     def ledger(self, initial: DataFrame | None = None) -> DataFrame:
         """The newest committed ledger snapshot; ``initial`` (or empty) before any."""
         for commit in reversed(self._current()):
@@ -145,8 +154,9 @@ class EventStore:
         now: dt.datetime,
         generation: int | None = None,
         source: str | None = None,
+        rejected: DataFrame | None = None,
     ) -> bool:
-        """Events, then the ledger snapshot, then the commit: the batch appears at once.
+        """Events and rejected lines, then the ledger snapshot, then the commit: the batch appears at once.
 
         A batch with no events and no ledger snapshot writes nothing at all, unless it
         replaces an earlier commit of the same batch.
@@ -157,6 +167,8 @@ class EventStore:
             return False
         attempt = uuid.uuid4().hex
         wrote = self.write_events(events, batch_id, attempt)
+        if rejected is not None and not rejected.isEmpty():
+            rejected.hint("rebalance").write.parquet(self._attempt_dir("quarantine", batch_id, attempt))
         if ledger is not None:
             snapshot = ledger.select(*LEDGER_COLUMNS).hint("rebalance")
             snapshot.write.parquet(self._attempt_dir("ledger", batch_id, attempt))

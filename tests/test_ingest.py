@@ -153,3 +153,19 @@ def test_flush_takes_a_held_back_line_of_an_unchanged_file(spark, tmp_path):
     assert totals(spark, store) == (1, 1)
     I.poll(spark, [ROOT], store, dt.datetime(2026, 1, 3), mount=mount, flush=True)
     assert totals(spark, store) == (2, 2)
+
+
+def test_rejected_lines_are_kept_once_with_their_batch(spark, tmp_path):
+    tree, path = Tree(tmp_path / "tree"), str(tmp_path / "store")
+    mount, now = str(tmp_path / "tree"), dt.datetime(2026, 1, 1)
+    # Made-up lines that mention an address but are not raid lines.
+    bad = "2025-11-17 10:00:00.000|1.0|Debug|application|Ip: 1.2.3.4"
+    tree.write(A, raid("2025-11-17", "R1") + "\n" + bad + "\n")
+    I.full_scan(spark, [(ROOT, "Log Root")], path, now, mount=mount)
+    tree.write(A, raid("2025-11-17", "R1") + "\n" + bad + "\n" + OTHER + "\n" + bad + "\n" + "Profileid: p, Ip: 1.2.3.4\n")
+    failed = I.plan_poll(spark, [ROOT], EventStore(spark, path), now, mount=mount)
+    assert failed.rejected.count() == 2 and EventStore(spark, path).quarantine().count() == 1
+    I.poll(spark, [ROOT], path, now, mount=mount)
+    I.poll(spark, [ROOT], path, now, mount=mount)
+    found = sorted((r.line_no, r.line, r.reason) for r in EventStore(spark, path).quarantine().collect())
+    assert found == [(2, bad, "no_profileid"), (4, bad, "no_profileid"), (5, "Profileid: p, Ip: 1.2.3.4", "few_fields")]
