@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from raidscope.llm.words import PUNCTUATION, groups, hash_words
+from raidscope.llm.words import PUNCTUATION, Words, groups, hash_words
 from raidscope.sources.tables import read_table
 
 TILE_WORDS = 5
 MIN_COVERAGE = 0.8
 BLOCK_CHARACTERS = 16_000_000
 _FILTER_BITS = 20
+_NO_WORD = np.uint64(0)
 
 
 class BenchmarkBlock:
@@ -33,70 +34,117 @@ class BenchmarkBlock:
     def __init__(self, item_ids: list, texts: list[str]):
         words = hash_words([t.lower() for t in texts], PUNCTUATION)
         hashes, first = words.windows(TILE_WORDS)
-        order = np.argsort(hashes, kind="stable")
         begins = np.searchsorted(words.text, np.arange(len(texts)))
         self.item_ids = item_ids
         self.lengths = np.bincount(words.text, minlength=len(texts))
-        self.hashes = hashes[order]
-        self.item = words.text[first][order]
-        self.place = (first - begins[words.text[first]])[order]
+        self.item = words.text[first]
+        self.place = first - begins[self.item]
+        # Windows in order of their hash and the word before them, and of their hash and the word after.
+        self.before = _Windows(hashes, _neighbour(words, first, -1))
+        self.after = _Windows(hashes, _neighbour(words, first, TILE_WORDS))
         self.seen = np.zeros(1 << _FILTER_BITS, bool)
         self.seen[hashes >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def seeds(self, texts: list[str]) -> pd.DataFrame:
-        """All pairs of equal windows: ``text``, ``item``, and the word each begins at."""
+    def matches(self, texts: list[str]) -> pd.DataFrame:
+        """The longest equal runs of words: ``text, item, text_word, item_word, length``.
+
+        A run begins where two equal windows follow unequal words, and ends where they precede
+        such. Only those pairs are built, so equal windows inside long runs take no memory.
+        """
         words = hash_words([t.lower() for t in texts], PUNCTUATION)
         hashes, first = words.windows(TILE_WORDS)
         likely = self.seen[hashes >> np.uint64(64 - _FILTER_BITS)]
         hashes, first = hashes[likely], first[likely]
-        low = np.searchsorted(self.hashes, hashes, "left")
-        count = np.searchsorted(self.hashes, hashes, "right") - low
-        own = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        at = np.repeat(first, count)
+        ends = []
+        for index, step in ((self.before, -1), (self.after, TILE_WORDS)):
+            at, own = index.unequal_neighbours(hashes, _neighbour(words, first, step))
+            text_word, item, item_word = first[at], self.item[own], self.place[own]
+            # On a diagonal, beginnings and ends of runs alternate.
+            order = np.lexsort((item_word, text_word - item_word, item, words.text[text_word]))
+            ends.append((text_word[order], item[order], item_word[order]))
+        (text_word, item, item_word), (_, _, last) = ends
         return pd.DataFrame(
-            {"text": words.text[at], "item": self.item[own], "text_word": at, "item_word": self.place[own]}
+            {
+                "text": words.text[text_word],
+                "item": item,
+                "text_word": text_word,
+                "item_word": item_word,
+                "length": last - item_word + TILE_WORDS,
+            }
         )
 
     def coverage(self, texts: list[str], least: float) -> Iterator[tuple[int, int, float]]:
         """Index of a text, index of an item, and coverage, where it is ``least`` or more."""
-        for (text, item), found in self.seeds(texts).groupby(["text", "item"], sort=True):
-            length = int(self.lengths[item])
-            reached = TILE_WORDS * found["item_word"].nunique()
-            if reached < least * length:
+        for (text, item), found in self.matches(texts).groupby(["text", "item"], sort=True):
+            size = int(self.lengths[item])
+            begin, length = found["item_word"].to_numpy(), found["length"].to_numpy()
+            change = np.bincount(begin, minlength=size + 1) - np.bincount(begin + length, minlength=size + 1)
+            if np.count_nonzero(np.cumsum(change)) < least * size:
                 continue
-            share = tiled_words(found["item_word"].to_numpy(), found["text_word"].to_numpy()) / length
+            share = tiled_words(begin, found["text_word"].to_numpy(), length) / size
             if share >= least:
                 yield text, item, share
 
 
-def tiled_words(item_word: np.ndarray, text_word: np.ndarray, tile: int = TILE_WORDS) -> int:
-    """Words of an item that greedy string tiling marks, given all pairs of equal windows."""
-    diagonal = text_word - item_word
-    order = np.lexsort((item_word, diagonal))
-    item_word, diagonal = item_word[order], diagonal[order]
-    new = (np.diff(diagonal, prepend=diagonal[0] - 1) != 0) | (np.diff(item_word, prepend=-2) != 1)
-    begin = np.flatnonzero(new)
-    length = np.diff(begin, append=len(new)) + tile - 1
-    matches = [(-n, int(i), int(d)) for n, i, d in zip(length.tolist(), item_word[begin], diagonal[begin])]
+class _Windows:
+    """Finds windows of items that equal a given one but have another neighbour."""
+
+    def __init__(self, hashes: np.ndarray, neighbours: np.ndarray):
+        self.hashes, own_hash = np.unique(hashes, return_inverse=True)
+        self.neighbours, own_neighbour = np.unique(neighbours, return_inverse=True)
+        codes = own_hash * len(self.neighbours) + own_neighbour
+        self.order = np.argsort(codes, kind="stable")
+        self.codes = codes[self.order]
+
+    def unequal_neighbours(self, hashes: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Indexes of given windows, each beside the index of an item's window."""
+        given = np.flatnonzero(np.isin(hashes, self.hashes))
+        hashes, neighbours = hashes[given], neighbours[given]
+        code = np.searchsorted(self.hashes, hashes) * len(self.neighbours)
+        low, high = np.searchsorted(self.codes, code), np.searchsorted(self.codes, code + len(self.neighbours))
+        # Windows with an equal neighbour lie together; they are left out.
+        same = np.isin(neighbours, self.neighbours) & (neighbours != _NO_WORD)
+        code += np.searchsorted(self.neighbours, neighbours)
+        skip = np.where(same, np.searchsorted(self.codes, code), high)
+        go_on = np.where(same, np.searchsorted(self.codes, code + 1), high)
+        at, own = zip(_ranges(low, skip), _ranges(go_on, high))
+        return given[np.concatenate(at)], self.order[np.concatenate(own)]
+
+
+def _ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number from each ``begin`` up to its ``end``, after the index of its range."""
+    count = end - begin
+    return np.repeat(np.arange(len(count)), count), np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _neighbour(words: Words, first: np.ndarray, step: int) -> np.ndarray:
+    """The hash of the word ``step`` words from each given one, or ``_NO_WORD`` outside its text."""
+    at = np.clip(first + step, 0, max(len(words.hashes) - 1, 0))
+    inside = (at == first + step) & (words.text[at] == words.text[first])
+    return np.where(inside, words.hashes[at], _NO_WORD)
+
+
+def tiled_words(item_word: np.ndarray, text_word: np.ndarray, length: np.ndarray, tile: int = TILE_WORDS) -> int:
+    """Words of an item that greedy string tiling marks, given its longest equal runs with a text."""
+    first = int(text_word.min())
+    matches = [(-n, i, t - i) for n, i, t in zip(length.tolist(), item_word.tolist(), (text_word - first).tolist())]
     heapq.heapify(matches)
-    in_item: set[int] = set()
-    in_text: set[int] = set()
-    while matches:
+    in_item = np.zeros(int((item_word + length).max()), bool)
+    in_text = np.zeros(int((text_word + length).max()) - first, bool)
+    free_words = len(in_item)
+    while matches and free_words >= tile:
         n, at, shift = heapq.heappop(matches)
-        free = [i not in in_item and i + shift not in in_text for i in range(at, at - n)]
-        if all(free):
-            in_item.update(range(at, at - n))
-            in_text.update(range(at + shift, at - n + shift))
+        item, text = in_item[at : at - n], in_text[at + shift : at - n + shift]
+        taken = item | text
+        if not taken.any():
+            item[:] = text[:] = True
+            free_words += n
             continue
-        run = 0
-        for k, is_free in enumerate([*free, False]):
-            if is_free:
-                run += 1
-            else:
-                if run >= tile:
-                    heapq.heappush(matches, (-run, at + k - run, shift))
-                run = 0
-    return len(in_item)
+        edges = np.flatnonzero(np.diff(np.concatenate(([True], taken, [True]))))
+        for begin, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+            if end - begin >= tile:
+                heapq.heappush(matches, (begin - end, at + begin, shift))
+    return int(in_item.sum())
 
 
 def benchmark_blocks(benchmark: DataFrame, characters: int = BLOCK_CHARACTERS) -> list[BenchmarkBlock]:

@@ -77,8 +77,10 @@ words links before links after links place aside main
     2   100      2   100     1   100     0     1    0
 """
 
-# The largest share of words inside links in what can be a page's main part.
+# What can be part of an article: at most this share of words inside links, and a heading, a
+# paragraph or at least so many words.
 MAX_LINKS = 0.4
+RUNNING_WORDS = 10
 
 _BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -89,6 +91,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _UNSEEN = set("script style title noscript template textarea select button svg math iframe object canvas".split())
 _ASIDE_TAGS = set("nav footer aside dialog".split())
 _ARTICLE_TAGS = {"article", "main"}
+_TEXT_TAGS = set("h1 h2 h3 h4 h5 h6 p".split())
 _ASIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer login menu modal nav navbar navigation newsletter notice popup promo related replies "
@@ -97,7 +100,7 @@ _ASIDE_NAMES = set(
 
 
 class _Reader(HTMLParser):
-    """Collects text blocks as ``[text, words, words inside links, inside an article, aside, marks]``.
+    """Collects text blocks as ``[text, words, words inside links, inside an article, aside, marks, tag]``.
 
     ``marks`` are the names and forms around a block that hint at text beside the main text.
     """
@@ -109,19 +112,31 @@ class _Reader(HTMLParser):
         self.pieces: list[str] = []
         self.linked = 0
         self.in_link = False
+        self.link_blocks: list[list] = []
 
     def end_block(self) -> None:
         words = "".join(self.pieces).split()
         if words:
-            _, article, aside, _, marks = self.open[-1]
-            self.blocks.append([" ".join(words), len(words), min(self.linked, len(words)), article, aside, marks])
+            tag, article, aside, _, marks = self.open[-1]
+            self.blocks.append([" ".join(words), len(words), min(self.linked, len(words)), article, aside, marks, tag])
+            if self.in_link:
+                self.link_blocks.append(self.blocks[-1])
         self.pieces, self.linked = [], 0
 
+    def end_link(self, closed: bool) -> None:
+        """Ends the open link. One that is never closed reaches to the end of its first block only."""
+        if self.in_link and not closed and self.link_blocks:
+            self.linked = 0
+            for block in self.link_blocks[1:]:
+                block[2] = 0
+        self.in_link, self.link_blocks = False, []
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_block()
         if tag == "a":
-            self.in_link = True
+            self.end_link(closed=False)
+            self.in_link = any(k == "href" for k, _ in attrs)
         elif tag == "br":
             self.pieces.append(" ")
         if tag in _VOID or not (tag in _BLOCKS or tag in _UNSEEN):
@@ -146,7 +161,7 @@ class _Reader(HTMLParser):
         if tag in _BLOCKS:
             self.end_block()
         if tag == "a":
-            self.in_link = False
+            self.end_link(closed=True)
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]
@@ -169,20 +184,25 @@ def _names_aside(name: str) -> bool:
 def text_blocks(html: str) -> list[list]:
     """The text blocks of a page in order.
 
-    A name or form around most of the page's text, with few links in it, marks nothing as aside.
+    A name or form marks what it holds as aside, however long that is. Only one that holds
+    everything that could be the article is a frame around the page and marks nothing.
     """
     reader = _Reader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    words, links = Counter(), Counter()
-    for _, n, linked, _, _, marks in reader.blocks:
-        for mark in marks:
-            words[mark] += n
-            links[mark] += linked
-    plain = sum(b[1] - b[2] for b in reader.blocks)
-    around = {m for m in words if 2 * (words[m] - links[m]) > plain and links[m] < MAX_LINKS * words[m]}
-    return [[*block, aside or not marks <= around] for *block, aside, marks in reader.blocks]
+    reader.end_link(closed=False)
+    words = Counter()
+    running = Counter()
+    for _, n, linked, _, aside, marks, tag in reader.blocks:
+        words.update(dict.fromkeys(marks, n))
+        if not aside and linked <= MAX_LINKS * n and (n >= RUNNING_WORDS or tag in _TEXT_TAGS):
+            running[marks] += 1
+    frames: set[str] = set()
+    for mark in sorted(words, key=lambda m: (-words[m], m)):
+        if not any(mark not in marks and marks <= frames for marks in running):
+            frames.add(mark)
+    return [[*block, aside or not marks <= frames] for *block, aside, marks, _ in reader.blocks]
 
 
 def block_features(blocks: list[list]) -> np.ndarray:

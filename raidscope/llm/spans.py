@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,end:int,value:string,before:string,after:string>"
+_BLOCK = 64
 
 
 def with_spans(df: DataFrame, text: str, patterns: dict[str, tuple[str, Column]], around: int = 0) -> DataFrame:
@@ -26,13 +27,23 @@ def with_spans(df: DataFrame, text: str, patterns: dict[str, tuple[str, Column]]
 
 
 def _positions(hits: str, gaps: str, around: int) -> str:
-    """SQL that adds up the lengths of matches and of the text between them."""
+    """SQL that adds up the lengths of matches and of the text between them.
+
+    Sums run over blocks of matches first, then within each block, so that the work grows
+    with the number of matches and not with its square.
+    """
+    none = f"cast(array() as array<{SPAN}>)"
+    last = f"least({_BLOCK} * b + {_BLOCK}, size({hits})) - 1"
+    lengths = f"aggregate(sequence({_BLOCK} * b, {last}), 0, (n, i) -> n + length({gaps}[i]) + length({hits}[i]))"
+    blocks = f"sequence(0, (size({hits}) - 1) div {_BLOCK})"
+    begins = f"""aggregate({blocks}, array(0), (sums, b) -> concat(sums, array(element_at(sums, -1) + {lengths})))"""
     span = f"""named_struct(
-        'start', acc.at, 'end', acc.at + length({hits}[i]), 'value', {hits}[i],
+        'start', acc.at + length({gaps}[i]), 'end', acc.at + length({gaps}[i]) + length({hits}[i]), 'value', {hits}[i],
         'before', right({gaps}[i], {around}), 'after', left({gaps}[i + 1], {around}))"""
-    return f"""coalesce(aggregate(
-        if(size({hits}) > 0, sequence(0, size({hits}) - 1), cast(array() as array<int>)),
-        named_struct('at', length({gaps}[0]), 'found', cast(array() as array<{SPAN}>)),
+    block = f"""aggregate(
+        sequence({_BLOCK} * b, {last}), named_struct('at', begin, 'found', {none}),
         (acc, i) -> named_struct(
-            'at', acc.at + length({hits}[i]) + length({gaps}[i + 1]), 'found', concat(acc.found, array({span}))),
-        acc -> acc.found), cast(array() as array<{SPAN}>))"""
+            'at', acc.at + length({gaps}[i]) + length({hits}[i]), 'found', concat(acc.found, array({span}))),
+        acc -> acc.found)"""
+    found = f"flatten(transform(slice({begins}, 1, size({blocks})), (begin, b) -> {block}))"
+    return f"if(size({hits}) > 0, {found}, {none})"

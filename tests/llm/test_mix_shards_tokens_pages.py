@@ -108,6 +108,28 @@ def test_names_and_forms_around_the_whole_page_do_not_hide_it():
         assert main_text.main_texts(pages, main_text.block_tree()) == [f"{first}\n\n{second}"] * 2
 
 
+def test_comments_and_notices_longer_than_the_article_are_left_out():
+    # Made-up pages.
+    article = "<h1>A short piece</h1><p>It says one thing.</p>"
+    long = "<p>Many more words than the piece itself has, and then some more of them again.</p>" * 20
+    for page in (
+        f"{article}<div class='comments'>{long}</div>",
+        f"<div id='cookie-notice'>{long}</div>{article}",
+        f"<form id='page'><div class='cookie'>{long}</div>{article}<div class='comment-list'>{long}</div></form>",
+    ):
+        assert main_text.main_texts([page], main_text.block_tree()) == ["A short piece\n\nIt says one thing."]
+
+
+def test_unclosed_anchors_hide_no_text():
+    # Made-up pages.
+    text = "This is a paragraph with a good number of words in it."
+    for anchor in ("<a name=top>", "<a href=/top>Top", "<p><a href=/top>Top</p>"):
+        page = f"{anchor}<p>{text}</p><p>{text}</p><p>{text}</p>"
+        assert main_text.main_texts([page], main_text.block_tree())[0].endswith("\n\n".join([text] * 3))
+    linked = f"<p>{text}</p><a href=/next><div>Read the next piece</div><div>Another one with a title</div></a>"
+    assert main_text.main_texts([linked], main_text.block_tree()) == [text]
+
+
 def test_mix_spreads_evenly_over_partitions(spark):
     documents = spark.range(4000).selectExpr("id doc_id", "'a' source", "concat('word ', id) text")
     parts = mixing.mix_documents(documents, shards=3).rdd.glom().map(len).collect()
