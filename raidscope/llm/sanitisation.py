@@ -2,9 +2,10 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers: the protected entities.
 Terms near an entity are counted against the whole corpus. How much a term reveals is what it
-leaves unknown: ``-log2 P(entity | term)`` bits, where the probability is the share of the
-term's occurrences that are near the entity. Terms that leave at most ``MAX_BITS`` are
-generalised where they stand near the entity, and those that leave almost nothing are removed.
+leaves unknown: ``-log2 P(entity | term)`` bits, where the probability is the smoothed share of
+the documents with the term that have it near the entity. Terms that leave at most ``MAX_BITS``
+are generalised throughout each text that holds the entity, and those that leave almost nothing
+are removed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from raidscope.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 MAX_BITS = 1.0
 REMOVE_BITS = 0.1
-MIN_CONTEXTS = 3
+# Added to the documents with a term, so that rare terms are less certain to reveal anything.
+SMOOTHING = 0.2
 AROUND = 60
 
 # Each equals the plain pattern in its comment. Possessive repeats and the look behind only keep
@@ -38,8 +40,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-# A word between white space or quotes, with marks after it at most, so never part of an address.
-TERM = r"""(?<=[\s("'])\p{L}{3,}+(?=[,.;:!?)"']*+\s)"""
+# A name or word of three characters or more, also with hyphens, between white space, quotes and
+# marks or the ends of the text, so never part of an address.
+TERM = r"""(?<![^\s("'])\p{L}[\p{L}\p{M}'-]{2,}(?<!['-])(?=[,.;:!?)"']*+(?:\s|\z))"""
 
 
 def _digits(value: Column) -> Column:
@@ -68,7 +71,10 @@ def _is_phone(span: Column) -> Column:
 
 
 def entity_spans(documents: DataFrame) -> DataFrame:
-    """``doc_id, text_key`` and an array of spans for each kind of personal data."""
+    """``doc_id, text_key`` and an array of spans for each kind of personal data.
+
+    ``text`` is kept where it holds any.
+    """
     text = F.coalesce("text", F.lit(""))
     digit = F.col("text").rlike("[0-9]")
     found = with_spans(
@@ -80,16 +86,18 @@ def entity_spans(documents: DataFrame) -> DataFrame:
             "card": (PATTERNS["card"], digit),
             "phone": (PATTERNS["phone"], F.contains("text", F.lit("+"))),
         },
-        AROUND,
+        AROUND + 1,
     )
-    return found.select(
+    found = found.select(
         "doc_id",
+        "text",
         F.unhex(F.md5("text")).alias("text_key"),
         "email",
         F.filter("ip", _is_ip).alias("ip"),
         F.filter("card", _is_card).alias("card"),
         F.filter("phone", _is_phone).alias("phone"),
     )
+    return found.withColumn("text", F.when(sum(F.size(k) for k in KINDS) > 0, F.col("text")))
 
 
 def _each(kind: str, made: Callable[[Column, Column], Column]) -> Column:
@@ -97,39 +105,46 @@ def _each(kind: str, made: Callable[[Column, Column], Column]) -> Column:
     return F.transform(kind, lambda span: made(span, F.lit(kind)))
 
 
+def _entity(span: Column, kind: Column) -> Column:
+    return F.concat(kind, F.lit(":"), F.lower(span["value"]))
+
+
+def _terms_near(span: Column, kind: Column) -> Column:
+    """``entity``, a line break and ``term`` for each term whole within ``AROUND`` characters."""
+    before, after = span["before"], span["after"]
+    before = F.when(F.length(before) > AROUND, F.regexp_replace(before, r"^\S+", "")).otherwise(before)
+    after = F.when(F.length(after) > AROUND, F.regexp_replace(after, r"\S++\z", "")).otherwise(after)
+    terms = F.regexp_extract_all(F.lower(F.concat(before, span["value"], after)), F.lit(TERM), F.lit(0))
+    return F.transform(terms, lambda term: F.concat(_entity(span, kind), F.lit("\n"), term))
+
+
+def telling_terms(entities: DataFrame, documents: DataFrame, max_bits: float = MAX_BITS) -> DataFrame:
+    """``entity, term, bits`` of terms that leave at most ``max_bits`` of an entity unknown."""
+    near = F.array_distinct(F.flatten(F.concat(*(_each(k, _terms_near) for k in KINDS))))
+    together = entities.filter("text is not null").select(F.explode(near).alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
+    together = materialize(
+        together.select(F.substring_index("pair", "\n", 1).alias("entity"), F.substring_index("pair", "\n", -1).alias("term"), "n")
+    )
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    everywhere = documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("total"))
+    bits = F.greatest(F.lit(0.0), F.log2((F.col("total") + SMOOTHING) / F.col("n")))
+    return together.join(everywhere, "term").select("entity", "term", bits.alias("bits")).filter(F.col("bits") <= max_bits)
+
+
 def revealing_terms(entities: DataFrame, documents: DataFrame, max_bits: float = MAX_BITS) -> DataFrame:
     """``text_key`` and the array ``terms`` of spans ``start, end, bits`` that give entities away.
 
-    A term counts only if it stands near the entity in ``MIN_CONTEXTS`` different surroundings,
-    so copies of one passage prove nothing.
+    A term counts wherever it stands in a text with the entity that it reveals.
     """
-    spans = F.concat(*(_each(k, lambda s, kind: F.struct(kind.alias("kind"), s.alias("span"))) for k in KINDS))
-    near = entities.select("text_key", F.explode(spans).alias("e")).select(
-        "text_key",
-        F.struct("e.kind", F.lower("e.span.value").alias("value")).alias("entity"),
-        (F.col("e.span.start") - F.length("e.span.before")).alias("begin"),
-        F.concat("e.span.before", "e.span.value", "e.span.after").alias("around"),
-    )
-    terms = with_spans(near, "around", {"words": (TERM, F.lit(True))})
-    terms = terms.select("text_key", "entity", "begin", F.xxhash64("around").alias("context"), F.explode("words").alias("w"))
-    terms = materialize(
-        terms.select(
-            "text_key",
-            "entity",
-            "context",
-            F.lower("w.value").alias("term"),
-            (F.col("begin") + F.col("w.start")).alias("start"),
-            (F.col("begin") + F.col("w.end")).alias("end"),
-        )
-    )
-    together = terms.groupBy("entity", "term").agg(F.count("*").alias("n"), F.countDistinct("context").alias("contexts"))
-    together = materialize(together.filter(F.col("contexts") >= MIN_CONTEXTS).drop("contexts"))
-    words = documents.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-    everywhere = words.groupBy("term").agg(F.count("*").alias("total"))
-    bits = F.greatest(F.lit(0.0), F.log2(F.col("total") / F.col("n")))
-    telling = together.join(everywhere, "term").withColumn("bits", bits).filter(F.col("bits") <= max_bits)
+    holders = entities.filter("text is not null")
+    words = with_spans(holders.select("text_key", "text"), "text", {"words": (TERM, F.lit(True))})
+    # A plain explode filters by size below, which would search the text again for each word.
+    words = words.select("text_key", F.explode_outer("words").alias("w"))
+    words = words.select("text_key", F.lower("w.value").alias("term"), "w.start", "w.end")
+    held = holders.select("text_key", F.explode(F.array_distinct(F.concat(*(_each(k, _entity) for k in KINDS)))).alias("entity")).distinct()
     return (
-        terms.join(telling, ["entity", "term"])
+        words.join(telling_terms(entities, documents, max_bits), "term")
+        .join(held, ["text_key", "entity"])
         .groupBy("text_key", "start", "end")
         .agg(F.min("bits").alias("bits"))
         .groupBy("text_key")
@@ -143,7 +158,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     Null and empty texts have none. Repeated rows give repeated results.
     """
     entities = materialize(entity_spans(documents))
-    found = entities.join(revealing_terms(entities, documents), "text_key", "left")
+    found = entities.drop("text").join(revealing_terms(entities, documents), "text_key", "left")
     none = F.array().cast("array<struct<start:int,end:int,bits:double>>")
     return found.withColumn("terms", F.coalesce("terms", none))
 
