@@ -131,13 +131,19 @@ def upsert_ledger(ledger: DataFrame, inserted: DataFrame, grown: DataFrame, new_
     return advanced.unionByName(fresh.select(*LEDGER_COLUMNS))
 
 
-def scan_report(files: DataFrame, ledger: DataFrame, raids: DataFrame) -> DataFrame:
-    """Per catalog file: name, path, time, root label, size in KB and events or ``Already processed``."""
+def scan_report(files: DataFrame, ledger: DataFrame, raids: DataFrame, unread: DataFrame | None = None) -> DataFrame:
+    """Per catalog file: name, path, time, root label, size in KB and events or ``Already processed``.
+
+    Files whose ``file_id`` is in ``unread`` are named ``Unreadable``; a later run loads them.
+    """
     known = ledger.select("file_id", F.lit(True).alias("__known")).dropDuplicates(["file_id"])
     joined = files.join(known, "file_id", "left").join(event_counts(raids), "file_id", "left")
     status = F.when(F.col("__known").isNotNull(), F.lit("Already processed")).otherwise(
         F.coalesce("item_count", F.lit(0)).cast("string")
     )
+    if unread is not None:
+        joined = joined.join(unread.select("file_id", F.lit(True).alias("__unread")).distinct(), "file_id", "left")
+        status = F.when(F.col("__unread"), F.lit("Unreadable")).otherwise(status)
     return joined.select(
         "file_path",
         "file_name",

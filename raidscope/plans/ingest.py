@@ -156,7 +156,7 @@ def plan_full_scan(
     """Load every catalogued file the ledger has not recorded; known files are skipped even if grown.
 
     A last line without a line end is left to a later poll. Files that could not be read whole
-    are not recorded, so the next scan or poll reads them.
+    are reported as unreadable and not recorded, so the next scan or poll reads them.
 
     With ``rebuild=True`` the ledger starts empty and the batch opens a new
     generation, replacing all earlier events and ledger rows when committed.
@@ -173,11 +173,12 @@ def plan_full_scan(
     wanted = lines.join(usable, "file_id").filter(F.col("line_no") <= F.col("usable"))
     # Computed once: the emptiness test, the write and the ledger counts all reuse it.
     events = materialize(_stored(wanted, now))
-    read = new.join(usable.select("file_id", F.lit(True).alias("__whole")), "file_id", "left")
-    read = read.filter(F.col("__whole") | (F.col("size_bytes") == 0))
+    state = new.join(usable.select("file_id", F.lit(True).alias("__whole")), "file_id", "left")
+    done = F.col("__whole").isNotNull() | (F.col("size_bytes") == 0)
+    read, unread = state.filter(done), state.filter(~done)
     rows = _ledger_rows(read, usable, events, now, "usable")
     report_files = files.withColumn("file_path", F.col("file_key"))
-    report = G.scan_report(report_files, ledger, events)
+    report = G.scan_report(report_files, ledger, events, unread)
     summary = G.scan_summary(list_dirs(spark, roots, mount), report_files, ledger, events)
     generation = store.generation() + 1 if rebuild else store.generation()
     new_ledger = rows if rebuild else ledger.unionByName(rows)

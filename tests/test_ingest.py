@@ -169,3 +169,19 @@ def test_rejected_lines_are_kept_once_with_their_batch(spark, tmp_path):
     I.poll(spark, [ROOT], path, now, mount=mount)
     found = sorted((r.line_no, r.line, r.reason) for r in EventStore(spark, path).quarantine().collect())
     assert found == [(2, bad, "no_profileid"), (4, bad, "no_profileid"), (5, "Profileid: p, Ip: 1.2.3.4", "few_fields")]
+
+
+def test_unreadable_files_are_reported_and_loaded_later(spark, tmp_path):
+    tree, store = Tree(tmp_path / "tree"), str(tmp_path / "store")
+    mount, now = str(tmp_path / "tree"), dt.datetime(2026, 1, 1)
+    tree.write(A, raid("2025-11-17", "AAAAA1") + "\n")
+    tree.write(TOP, raid("2025-11-17", "AAAAA2") + "\n")
+    # A made-up checksum that the file does not meet, so that reading it fails.
+    checksum = tmp_path / "tree" / f"{ROOT}/s1/.x application_000.log.crc".lstrip("/")
+    checksum.write_bytes(b"crc\0" + (512).to_bytes(4, "big") + b"\1\2\3\4")
+    scan = I.full_scan(spark, [(ROOT, "Log Root")], store, now, mount=mount)
+    assert {r.file_path: r.status for r in scan.report.collect()} == {A: "Unreadable", TOP: "1"}
+    assert totals(spark, store) == (1, None)
+    checksum.unlink()
+    I.poll(spark, [ROOT], store, now, mount=mount)
+    assert totals(spark, store) == (2, 1)
