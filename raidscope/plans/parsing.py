@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
+from raidscope.functions import fields as fx
 from raidscope.operators import lines as L
+from raidscope.operators import playtime as PT
 from raidscope.operators import raids as R
 from raidscope.operators.ledger import file_item_counts as _file_item_counts
 from raidscope.schemas import PARSED_RAIDS
@@ -96,6 +98,12 @@ def line_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.line_event_times(read_table(spark, base_dir, "log_lines"))
 
 
+def play_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds that each machine was played on each day, by the times of all its lines."""
+    lines = read_table(spark, base_dir, "log_lines")
+    return PT.play_time(lines.select(PT.machine_name(F.col("file_path")).alias("machine"), fx.event_time(F.col("line")).alias("event_ts")))
+
+
 def sid_datacenter(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.sid_datacenters(extract_message_fields(spark, base_dir))
 
@@ -250,3 +258,17 @@ SELECT c.file_path, md5(c.file_path) AS file_id,
   c.line_count
 FROM ({LINE_COUNTS_SQL}) c
 """
+
+PLAY_TIME_SQL = f"""
+WITH t AS (SELECT DISTINCT array_to_string(string_split(file_path, '/')[1:4], '/') AS machine, event_ts
+           FROM ({LINE_TIMES_SQL}) WHERE event_ts IS NOT NULL),
+n AS (SELECT *, lag(event_ts) OVER (PARTITION BY machine ORDER BY event_ts) AS before FROM t),
+p AS (SELECT machine, event_ts, CASE WHEN event_ts - before <= INTERVAL 30 MINUTE THEN before ELSE event_ts END AS since FROM n)
+SELECT machine, day, sum(micros) / 1000000 AS played_seconds FROM (
+  SELECT machine, CAST(event_ts AS DATE) AS day,
+    date_diff('microsecond', greatest(since, date_trunc('day', event_ts)), event_ts) AS micros FROM p
+  UNION ALL
+  SELECT machine, CAST(since AS DATE), date_diff('microsecond', since, date_trunc('day', event_ts)) FROM p
+  WHERE since < date_trunc('day', event_ts))
+GROUP BY machine, day
+"""

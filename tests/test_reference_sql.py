@@ -24,6 +24,7 @@ PAIRS = [
     (parsing.raid_line_filter, parsing.RAID_LINES_SQL),
     (parsing.extract_message_fields, parsing.EXTRACTED_FIELDS_SQL),
     (parsing.line_event_time, parsing.LINE_TIMES_SQL),
+    (parsing.play_time, parsing.PLAY_TIME_SQL),
     (parsing.sid_datacenter, parsing.SID_DATACENTER_SQL),
     (parsing.parse_raid_lines, parsing.PARSED_RAIDS_SQL),
     (parsing.raid_defaults, parsing.STORED_EVENTS_SQL),
