@@ -2,6 +2,8 @@
 
 import collections
 import re
+import zlib
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from raidscope.llm import preference_ranking, quality_rules
-from raidscope.llm.statistics import text_statistics
+from raidscope.llm.statistics import MEASURES, text_statistics
 
 
 def plain_counts(text):
@@ -58,3 +60,28 @@ def test_no_pairs_gives_even_scores():
     sample = text_statistics(["some words"]).assign(quality=1)
     model = preference_ranking.fit_ranking(pd.DataFrame(sample))
     assert model.score(sample).tolist() == [0.5]
+
+
+def test_ranking_learns_from_every_labelled_document(spark):
+    """All labelled documents move the model, as many as there may be; the text is made up for the test."""
+    rows = [(i, "plain words in a row " * 3 if i % 2 else "# # $ $ plain words ! " * 3, i % 2) for i in range(12_000)]
+    learned = [i for i in range(12_000) if zlib.crc32(str(i).encode()) % 3 != 1]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    seen = []
+    fit = preference_ranking.fit_ranking
+    with mock.patch.object(preference_ranking, "fit_ranking", lambda found: seen.append(found.count()) or fit(found)):
+        scores = preference_ranking.score_documents(table.drop("quality"), table.drop("text")).toPandas()
+    assert seen == [len(learned)]
+    assert (scores["predicted"] == scores["doc_id"] % 2).all()
+
+
+def test_summed_pairs_equal_single_pairs():
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame(rng.normal(size=(300, len(MEASURES))), columns=MEASURES)
+    rows["quality"] = (rows[MEASURES[0]] + rng.normal(size=300) > 0).astype(int)
+    model = preference_ranking.fit_ranking(rows)
+    x = model.scaled(rows)
+    pairs = (x[rows["quality"] == 1][:, None] - x[rows["quality"] == 0]).reshape(-1, len(MEASURES))
+    slope = -(pairs / (1 + np.exp(pairs @ model.weights))[:, None]).mean(axis=0) + 1e-3 * model.weights
+    assert np.abs(slope).max() < 1e-3
+    assert (model.score(rows) < 0.5).sum() == (rows["quality"] == 0).sum()
