@@ -3,6 +3,8 @@
 import random
 import tracemalloc
 
+from pyspark.sql import functions as F
+
 from raidscope.llm import decontamination, near_duplicates
 
 
@@ -136,3 +138,18 @@ def test_repetitive_texts_take_little_memory():
     tracemalloc.stop()
     assert found == [(0, 0, 1.0), (1, 1, 1.0)]
     assert peak < 300 << 20
+
+
+def test_shingle_lists_leave_room_for_deviations(spark):
+    """A deviation is a shingle's hash or one more, so it must fit the same 32 bits."""
+    texts = spark.createDataFrame([(" ".join(f"w{i * k}" for i in range(40)),) for k in range(1, 20)], "text string")
+    found = [h for row in texts.select(near_duplicates.shingle_set(F.col("text")).alias("set")).collect() for h in row["set"]]
+    assert len(found) == 19 * 36 and all(h % 2 == 0 for h in found)
+
+
+def test_buckets_are_the_shared_bands(spark):
+    rows = [(b"a", [1, 2, 3]), (b"b", [4, 2, 3]), (b"c", [5, 6, 3]), (b"d", [7, 8, 9])]
+    found = near_duplicates.buckets(spark.createDataFrame(rows, "key binary, bands array<long>"))
+    assert sorted((r["group"], bytes(r["key"]), r["n"]) for r in found.collect()) == [
+        (2, b"a", 2), (2, b"b", 2), (3, b"a", 3), (3, b"b", 3), (3, b"c", 3)
+    ]
