@@ -1,7 +1,8 @@
 """A streaming source of the lines that log files gain as they grow.
 
 Progress is a byte position for each file, its size when it was last listed. A micro-batch reads
-the bytes between two listings, in ranges of bounded size, so one huge file is spread over tasks.
+the bytes between two listings, in ranges of bounded size, so one huge file is spread over tasks,
+and a task takes the ranges of many small files.
 A line belongs to the range that holds its line end. So a half-written line waits, also within
 a character, and whatever the ranges are, each line is read once. Only the beginning of a line that
 an earlier range holds is read again.
@@ -15,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -28,6 +29,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RANGE_BYTES = 64 << 20
+# Opening a file takes time too, so a task reads at most this many.
+RANGES_PER_TASK = 64
 _BLOCK = 1 << 20
 _BACK = 1 << 12
 _BOM = b"\xef\xbb\xbf"
@@ -42,7 +45,7 @@ def _open_fs(path: str) -> tuple[fs.FileSystem, str]:
 
 
 @dataclass
-class ByteRange(InputPartition):
+class ByteRange:
     """The bytes ``begin`` to ``end`` of a file that had ``file_size`` bytes when listed."""
 
     path: str
@@ -51,6 +54,35 @@ class ByteRange(InputPartition):
     file_size: int
 
 
+@dataclass
+class ByteRanges(InputPartition):
+    """What one task reads: from ``begin`` in its first file to ``end`` in its last one."""
+
+    ranges: list[ByteRange]
+
+    @property
+    def begin(self) -> int:
+        return self.ranges[0].begin
+
+    @property
+    def end(self) -> int:
+        return self.ranges[-1].end
+
+
+def shared_out(ranges: Iterable[ByteRange], task_bytes: int) -> Iterator[ByteRanges]:
+    """The ranges in their order, as many to a task as ``task_bytes`` and ``RANGES_PER_TASK`` allow."""
+    taken, size = [], 0
+    for part in ranges:
+        length = part.end - part.begin
+        if taken and (size + length > task_bytes or len(taken) == RANGES_PER_TASK):
+            yield ByteRanges(taken)
+            taken, size = [], 0
+        taken.append(part)
+        size += length
+    if taken:
+        yield ByteRanges(taken)
+
+
 def line_start(file, begin: int) -> int:
     """Where the line begins that goes on at ``begin``."""
     at, step = begin, _BACK
@@ -134,23 +166,25 @@ class GrowingLinesReader(DataSourceStreamReader):
         table = pq.read_table(f"{folder}/{offset['listing']}.parquet", filesystem=system)
         return dict(zip(table["path"].to_pylist(), table["size"].to_pylist()))
 
-    def partitions(self, start: dict, end: dict) -> list[ByteRange]:
+    def partitions(self, start: dict, end: dict) -> list[ByteRanges]:
         """Ranges of the bytes that files gained; a file that became shorter gained none."""
         before = self._sizes(start)
-        return [
+        gained = (
             ByteRange(path, begin, min(begin + self.range_bytes, size), size)
             for path, size in self._sizes(end).items()
             for begin in range(before.get(path, 0), size, self.range_bytes)
-        ]
-
-    def read(self, partition: ByteRange) -> Iterator[pa.RecordBatch]:
-        system, path = _open_fs(partition.path)
-        if system.get_file_info(path).type == fs.FileType.NotFound:
-            return
-        with system.open_input_file(path) as file:
-            for lines in lines_ending_in(file, partition.begin, partition.end):
-                same = [[value] * len(lines) for value in (partition.path, partition.begin, partition.file_size)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([*same, lines], _SCHEMA.types)], schema=_SCHEMA)
+        )
+        return list(shared_out(gained, self.range_bytes))
+
+    def read(self, partition: ByteRanges) -> Iterator[pa.RecordBatch]:
+        for part in partition.ranges:
+            system, path = _open_fs(part.path)
+            if system.get_file_info(path).type == fs.FileType.NotFound:
+                continue
+            with system.open_input_file(path) as file:
+                for lines in lines_ending_in(file, part.begin, part.end):
+                    same = [[value] * len(lines) for value in (part.path, part.begin, part.file_size)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([*same, lines], _SCHEMA.types)], schema=_SCHEMA)
 
 
 class GrowingLines(DataSource):

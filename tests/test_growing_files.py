@@ -63,6 +63,17 @@ def test_ranges_cover_what_was_gained(tmp_path):
     assert reader.partitions(last, reader.latestOffset()) == []
 
 
+def test_small_files_share_a_task(tmp_path):
+    (tmp_path / "logs").mkdir()
+    for n in range(200):
+        (tmp_path / "logs" / f"{n:03} application.log").write_bytes(b"%d\nhalf" % n)
+    reader = GrowingLinesReader({"roots": json.dumps([str(tmp_path / "logs")]), "positions": str(tmp_path / "p")})
+    tasks = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len(tasks) == 4
+    found = [row for task in tasks for batch in reader.read(task) for row in batch.to_pylist()]
+    assert [(os.path.basename(r["file_path"])[:3], r["begin"], r["line"]) for r in found] == [(f"{n:03}", 0, str(n)) for n in range(200)]
+
+
 def test_followed_files_continue_a_scan_and_a_restart(spark, tmp_path):
     root, store = tmp_path / "logs", str(tmp_path / "store")
     log = root / "s1" / "a application.log"
