@@ -97,3 +97,9 @@ def test_only_unread_lines_lose_their_copies(spark):
     )
     known = spark.sql("SELECT md5('/r/a') AS file_id, 1L AS processed_lines")
     assert sorted(map(tuple, lines_after_offset(lines, known).collect())) == [("/r/a", 2, "y"), ("/r/b", 1, "z")]
+
+
+def test_offsets_are_looked_up_in_one_pass_over_the_lines(spark, small_dir, capsys):
+    parsing.lines_after_offset(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan parquet") == 2 and "BroadcastHashJoin" in plan
