@@ -80,6 +80,10 @@ def _snapshot_dir(out: str, name: str, batch_id: int) -> str:
 
 
 def write_snapshot(df: DataFrame, out: str, name: str, batch_id: int) -> None:
+    """Write a report as one file. Groups that many tasks count come as ``repartition(1)``.
+
+    Otherwise one task would hold the hash tables of all partitions at once.
+    """
     df.coalesce(1).write.mode("overwrite").parquet(_snapshot_dir(out, name, batch_id))
 
 
@@ -113,7 +117,7 @@ def stream_map_counts(
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         merged = with_map_name(batch, aliases).groupBy("map_name").agg(F.sum("raid_count").cast("long").alias("raid_count"))
-        write_snapshot(merged, out, "map_counts", epoch_id)
+        write_snapshot(merged.repartition(1), out, "map_counts", epoch_id)
 
     return _start(raw.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_location, available_now)
 
@@ -176,7 +180,7 @@ class LiveReports:
                 F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
             ).filter(F.col("first_ts").isNotNull())
             top = self._previous("timeline_events", batch_id).unionByName(fresh_top).orderBy(*newest_event_order()).limit(self.timeline)
-        write_snapshot(rollup, self.out, "rollup", batch_id)
+        write_snapshot(rollup.repartition(1), self.out, "rollup", batch_id)
         write_snapshot(span, self.out, "span", batch_id)
         write_snapshot(top, self.out, "timeline_events", batch_id)
         self.publish(batch_id)

@@ -14,6 +14,7 @@ from raidscope.sources.store import EventStore
 from raidscope.sources.tables import read_table
 from raidscope.streaming import live as LV
 from raidscope.streaming.ingest import StoreBatchWriter, poll_interval, stream_new_files
+from tests.helpers import lines_frame
 from tests.test_ingest import ROOT, raid
 
 
@@ -131,3 +132,14 @@ def test_poll_interval_rules():
 
 def test_disabled_stream_returns_none(spark, tmp_path):
     assert stream_new_files(spark, [ROOT], str(tmp_path / "s"), str(tmp_path / "c"), interval=0) is None
+
+
+def test_groups_of_events_are_counted_in_many_tasks(spark, tmp_path, monkeypatch, capsys):
+    written = {}
+    monkeypatch.setattr(LV, "write_snapshot", lambda df, out, name, batch_id: written.update({name: df.coalesce(1)}))
+    reports = LV.LiveReports(spark, str(tmp_path), default_map_aliases(spark), None)
+    monkeypatch.setattr(reports, "publish", lambda batch_id: None)
+    reports(stored_events(lines_frame(spark, [raid("2025-11-17", "R1")]), REPORT_NOW), 0)
+    written["rollup"].explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Exchange") < plan.index("HashAggregate")
