@@ -71,3 +71,18 @@ def test_listing_roots_nested_archive_and_missing_root(spark, tmp_path):
 def test_at_least_one_root_required(spark):
     with pytest.raises(ValueError):
         discover_files(spark, [("", "Log Root")])
+
+
+def test_many_files_are_listed_in_few_tasks(spark, tmp_path):
+    for n in range(60):
+        (tmp_path / f"{n}.log").write_text(f"{n}\n")
+    sc = spark.sparkContext
+    sc.setJobGroup("many files", "reads many small files")
+    try:
+        assert read_lines(spark, [str(tmp_path / f"{n}.log") for n in range(60)]).lines.count() == 60
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("many files")]
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)]
+    assert tasks and max(tasks) <= 4 * sc.defaultParallelism
