@@ -101,3 +101,11 @@ def test_quarantine_and_filter_partition_ip_lines(spark):
     with_ip = {i + 1 for i, t in enumerate(texts) if "Ip:" in t}
     assert kept.isdisjoint(rejected) and kept | set(rejected) == with_ip
     assert 2 not in rejected and rejected[3] == "no_profileid" and rejected[4] == "few_fields"
+
+
+def test_event_of_a_line_has_its_parsed_columns(spark):
+    lines = lines_frame(spark, [c[0] for c in PARSER_CASES])
+    event = R.raid_event(F.col("line"))
+    events = {r.line_no: r.event and tuple(r.event) for r in lines.select("line_no", event.alias("event")).collect()}
+    parsed = {r.line_no: tuple(r)[2:] for r in R.parse_raids(lines).collect()}
+    assert events == {i: parsed.get(i) for i in events}
