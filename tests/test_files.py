@@ -73,16 +73,31 @@ def test_at_least_one_root_required(spark):
         discover_files(spark, [("", "Log Root")])
 
 
-def test_many_files_are_listed_in_few_tasks(spark, tmp_path):
-    for n in range(60):
-        (tmp_path / f"{n}.log").write_text(f"{n}\n")
+def _most_tasks(spark, group, work):
+    """What ``work`` returns, and the most tasks that a stage of it had."""
     sc = spark.sparkContext
-    sc.setJobGroup("many files", "reads many small files")
+    sc.setJobGroup(group, group)
     try:
-        assert read_lines(spark, [str(tmp_path / f"{n}.log") for n in range(60)]).lines.count() == 60
+        result = work()
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
     tracker = sc.statusTracker()
-    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("many files")]
-    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)]
-    assert tasks and max(tasks) <= 4 * sc.defaultParallelism
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    return result, max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage))
+
+
+def test_many_files_are_listed_in_few_tasks(spark, tmp_path):
+    for n in range(60):
+        (tmp_path / f"{n}.log").write_text(f"{n}\n")
+    paths = [str(tmp_path / f"{n}.log") for n in range(60)]
+    count, tasks = _most_tasks(spark, "many files", lambda: read_lines(spark, paths).lines.count())
+    assert count == 60 and tasks <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_state_of_files_is_found_without_their_lines(spark, tmp_path):
+    for n in range(60):
+        (tmp_path / f"{n}.log").write_text(f"{n}\n")
+    read = read_lines(spark, [str(tmp_path / f"{n}.log") for n in range(60)])
+    assert _most_tasks(spark, "lines", read.lines.collect)[1] > 1
+    files, tasks = _most_tasks(spark, "files", read.files.collect)
+    assert len(files) == 60 and tasks == 1

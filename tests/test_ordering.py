@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from raidscope.operators.ordering import number_rows
+from raidscope.operators.ordering import count_segments, number_rows, number_segments
 
 
 def _brute(rows, desc):
@@ -31,3 +31,12 @@ def test_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "g string, v long") if rows else spark.createDataFrame([], "g string, v long")
     got = {(r.g, r.v): r.position for r in number_rows(df, [F.col("v")], ["g"]).collect()}
     assert got == _brute(rows, desc=False)
+
+
+def test_rows_are_numbered_among_all_rows_though_only_some_are_kept(spark):
+    rows = [("a", 0, 10), ("a", 0, 11), ("a", 0, 12), ("a", 64, 5), ("a", 64, 6), ("b", 0, 7)]
+    tagged = spark.createDataFrame(rows, "g string, __segment long, __seq long")
+    counts = count_segments(tagged, ["g"]).filter("g = 'a'").withColumn("name", F.upper("g"))
+    some = tagged.filter(F.col("__seq").isin(7, 11, 12, 6))
+    numbered = number_segments(some, ["g"], "position", counts, also=["name"])
+    assert sorted(tuple(r) for r in numbered.collect()) == [("a", "A", 2), ("a", "A", 3), ("a", "A", 5)]
