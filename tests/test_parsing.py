@@ -1,5 +1,6 @@
 import datetime as dt
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -109,3 +110,13 @@ def test_event_of_a_line_has_its_parsed_columns(spark):
     events = {r.line_no: r.event and tuple(r.event) for r in lines.select("line_no", event.alias("event")).collect()}
     parsed = {r.line_no: tuple(r)[2:] for r in R.parse_raids(lines).collect()}
     assert events == {i: parsed.get(i) for i in events}
+
+
+def test_copies_of_line_times_are_removed_without_the_text(spark):
+    # Made-up lines, the first of them delivered twice.
+    lines = lines_frame(spark, [H + "a", "no time"])
+    times = R.line_event_times(lines.unionAll(lines.limit(1)))
+    assert sorted((r.line_no, r.event_ts) for r in times.collect()) == [(1, ts(T)), (2, None)]
+    plan = times._jdf.queryExecution().optimizedPlan().toString()
+    grouped = re.search(r"Aggregate \[(.*?)\]", plan)[1]
+    assert re.findall(r"(\w+)#", grouped) == ["file_path", "line_no", "event_ts"]
